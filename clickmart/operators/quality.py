@@ -145,20 +145,20 @@ def check_not_empty_string(df: DataFrame, column: str, trim_whitespace: bool = T
 
 
 def check_at_least_one(df: DataFrame, column: str, group_by: Sequence[str] = (), where=None) -> DataFrame:
-    """Groups with no non-null value.  Ungrouped, an empty table also fails."""
+    """Groups with no non-null value, with their row counts.  Ungrouped, an
+    empty table also fails."""
     data = _where(df, where)
-    if group_by:
-        counts = data.groupBy(*group_by).agg(F.count(column).alias("non_null_count"))
-    else:
-        counts = data.agg(F.count(column).alias("non_null_count"))
+    aggs = [F.count(column).alias("non_null_count"), F.count(F.lit(1)).alias("row_count")]
+    counts = data.groupBy(*group_by).agg(*aggs) if group_by else data.agg(*aggs)
     return counts.filter(F.col("non_null_count") == 0)
 
 
 def check_not_constant(df: DataFrame, column: str, group_by: Sequence[str] = (), where=None) -> DataFrame:
-    """Groups whose non-null values are all equal (exactly one distinct value)."""
+    """Groups whose non-null values are all equal (exactly one distinct value),
+    with that value.  Groups holding only nulls pass."""
     data = _where(df, where)
-    agg = F.count_distinct(column).alias("distinct_values")
-    counts = data.groupBy(*group_by).agg(agg) if group_by else data.agg(agg)
+    aggs = [F.count_distinct(column).alias("distinct_values"), F.min(column).alias(column)]
+    counts = data.groupBy(*group_by).agg(*aggs) if group_by else data.agg(*aggs)
     return counts.filter(F.col("distinct_values") == 1)
 
 
@@ -319,6 +319,75 @@ def check_fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] =
 # -- ordered checks -----------------------------------------------------------------
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def with_neighbour(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    direction: str = "prev",
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Add the previous (or next) row's ``carry`` columns in ``order`` within each partition.
+
+    Adds ``_prev_<c>`` / ``_next_<c>`` and ``_has_prev`` / ``_has_next``.
+    ``order`` sorts ascending with nulls last and should be total.
+
+    Without ``bucket`` this is a plain ``lag``/``lead`` window, so one
+    partition key is one task.  With ``bucket`` (an expression monotone in
+    ``order``, such as the value divided by a width) the window runs per
+    (partition, bucket), and each bucket's edge row is linked to the
+    neighbouring non-empty bucket through a per-bucket summary (one row per
+    bucket), so a key holding a large share of the rows is spread over
+    many tasks.
+    """
+    if direction not in ("prev", "next"):
+        raise ValueError("direction is prev or next")
+    fn = F.lag if direction == "prev" else F.lead
+    parts = list(partition_by)
+    rows = df
+    if bucket is not None:
+        rows = rows.withColumn("_bucket", bucket)
+        parts = parts + ["_bucket"]
+    ordering = [F.col(c).asc_nulls_last() for c in order]
+    if parts:
+        w = Window.partitionBy(*parts).orderBy(*ordering)
+    else:
+        w = Window.orderBy(*ordering)
+    for c in carry:
+        rows = rows.withColumn(f"_{direction}_{c}", fn(F.col(c)).over(w))
+    rows = rows.withColumn(f"_has_{direction}", fn(F.lit(1)).over(w).isNotNull())
+    if bucket is None:
+        return rows
+
+    # Edge row of each bucket: its last row (for prev) or first row (for next),
+    # as a struct whose order matches the window's (nulls last).
+    edge_fields = []
+    for c in order:
+        edge_fields += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(f"_o_{c}")]
+    edge_fields += [F.col(c).alias(f"_c_{c}") for c in carry]
+    edge = F.struct(*edge_fields)
+    pick = F.max if direction == "prev" else F.min
+    buckets = rows.groupBy(*parts).agg(pick(edge).alias("_edge"))
+    wb_order = F.col("_bucket").asc_nulls_last()
+    wb = Window.partitionBy(*partition_by).orderBy(wb_order) if partition_by else Window.orderBy(wb_order)
+    buckets = buckets.select(*parts, fn(F.col("_edge")).over(wb).alias("_nb"))
+    # Partition and bucket names on the summary side are renamed to join null-safely.
+    right = buckets.select(*[F.col(p).alias(f"_r_{p}") for p in parts], "_nb")
+    cond = reduce(lambda a, b: a & b, [rows[p].eqNullSafe(right[f"_r_{p}"]) for p in parts])
+    joined = rows.join(right, cond, "left")
+    has = F.col(f"_has_{direction}")
+    out = joined
+    for c in carry:
+        name = f"_{direction}_{c}"
+        out = out.withColumn(name, F.when(has, F.col(name)).otherwise(F.col(f"_nb._c_{c}")))
+    out = out.withColumn(f"_has_{direction}", has | F.col("_nb").isNotNull())
+    return out.drop("_nb", "_bucket", *[f"_r_{p}" for p in parts])
+
+
 def check_exclusive_ranges(
     df: DataFrame,
     lower: str,
@@ -326,6 +395,7 @@ def check_exclusive_ranges(
     partition_by: Sequence[str] = (),
     gaps: str = "allowed",
     zero_length_range_allowed: bool = False,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Rows whose [lower, upper] range overlaps, or gaps wrongly against, the next one.
 
@@ -334,30 +404,24 @@ def check_exclusive_ranges(
     allowed), when the next row's lower bound is null, or when its upper
     bound compares wrongly with the next lower bound: <= for gaps
     ``allowed``, = for ``not_allowed``, < for ``required``.  The last row
-    skips the comparison with a next row.
+    skips the comparison with a next row.  ``bucket`` (monotone in the lower
+    bound) splits large partitions, see :func:`with_neighbour`.
     """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be allowed, not_allowed or required")
-    if not partition_by:
-        raise ValueError(
-            "check_exclusive_ranges needs partition columns; an unpartitioned "
-            "ordered check would sort the whole table in one task"
-        )
     lo, hi = F.col(lower), F.col(upper)
-    w = Window.partitionBy(*partition_by).orderBy(lo.asc_nulls_last(), hi.asc_nulls_last())
-    with_next = df.withColumn("_next_lower", F.lead(lo).over(w)).withColumn(
-        "_is_last", F.lead(F.lit(1)).over(w).isNull()
-    )
-    nxt = F.col("_next_lower")
+    with_next = with_neighbour(df, partition_by, [lower, upper], [lower], "next", bucket)
+    nxt = F.col(f"_next_{lower}")
+    is_last = ~F.col("_has_next")
     inside = (lo <= hi) if zero_length_range_allowed else (lo < hi)
     to_next = {"allowed": hi <= nxt, "not_allowed": hi == nxt, "required": hi < nxt}[gaps]
     ok = (
         lo.isNotNull()
         & hi.isNotNull()
         & F.coalesce(inside, F.lit(False))
-        & (F.col("_is_last") | (nxt.isNotNull() & F.coalesce(to_next, F.lit(False))))
+        & (is_last | (nxt.isNotNull() & F.coalesce(to_next, F.lit(False))))
     )
-    return with_next.filter(~ok).drop("_next_lower", "_is_last")
+    return with_next.filter(~ok).drop(f"_next_{lower}", "_has_next")
 
 
 def check_sequential_values(
@@ -366,19 +430,19 @@ def check_sequential_values(
     interval: int = 1,
     datepart: str | None = None,
     group_by: Sequence[str] = (),
-    order_by: str | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Rows whose value is not the previous one plus ``interval`` (of ``datepart``
-    for times).  The first row of each group passes.  Adds ``previous_<column>``."""
-    if not group_by:
-        raise ValueError(
-            "check_sequential_values needs group columns; an ungrouped ordered check "
-            "would sort the whole table in one task"
-        )
+    for times); the first row of each group passes.  Adds ``previous_<column>``.
+    ``bucket`` (monotone in the column) splits large groups, see
+    :func:`with_neighbour`."""
     c = F.col(column)
-    w = Window.partitionBy(*group_by).orderBy(F.col(order_by or column).asc_nulls_last())
+    with_prev = with_neighbour(df, group_by, [column], [column], "prev", bucket)
     prev_name = f"previous_{column}"
-    with_prev = df.withColumn(prev_name, F.lag(c).over(w))
+    with_prev = with_prev.withColumnRenamed(f"_prev_{column}", prev_name)
     prev = F.col(prev_name)
-    expected = F.timestamp_add(datepart.upper(), F.lit(interval), prev) if datepart else prev + F.lit(interval)
-    return with_prev.filter(prev.isNotNull() & ~F.coalesce(c == expected, F.lit(False)))
+    expected = (
+        F.timestamp_add(datepart.upper(), F.lit(interval), prev) if datepart else prev + F.lit(interval)
+    )
+    failing = F.col("_has_prev") & ~F.coalesce(c == expected, F.lit(False))
+    return with_prev.filter(failing).drop("_has_prev")
