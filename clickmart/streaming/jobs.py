@@ -7,7 +7,7 @@ or double counting rows; sinks are either Spark's exactly-once file sink or
 ``foreachBatch`` writes that are idempotent per batch id.
 
 - :func:`start_session_stream`: sessions with a 30-minute inactivity gap
-  (``session_window``), late rows accepted up to the allowed lateness.
+  (``session_window``); every row counts unless a lateness bound is set.
 - :func:`start_daily_count_stream`: running rows and distinct visitors per
   (UTC day, event type).
 - :func:`start_event_file_ingest`: append each new CSV file to the raw event
@@ -24,7 +24,9 @@ from clickmart.config import configure
 from clickmart.schemas import ADD_TO_CART, EVENTS_SCHEMA, TRANSACTION, VIEW
 from clickmart.sources.csv import READ_OPTIONS
 
-DEFAULT_LATENESS = "4 days"
+# Allowed lateness when state must be bounded.  By default no watermark is
+# set: every row counts however late it arrives, and state is kept.
+DEFAULT_LATENESS = None
 
 
 def read_event_stream(
@@ -42,14 +44,20 @@ def read_event_stream(
 # -- sessions -------------------------------------------------------------------------
 
 
-def session_counts(events: DataFrame, gap: str = "30 minutes", lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def _event_time(events: DataFrame, lateness: str | None) -> DataFrame:
+    ev = events.withColumn("_ts", F.timestamp_millis("timestamp"))
+    return ev.withWatermark("_ts", lateness) if lateness else ev
+
+
+def session_counts(events: DataFrame, gap: str = "30 minutes", lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
     """Per visitor session: bounds, all rows and the three funnel step counts.
 
     A session window merges a visitor's events while consecutive gaps are at
     most ``gap``.  The window's own end is the last event plus the gap, so the
-    bounds are taken from the events instead.
+    bounds are taken from the events instead.  With a ``lateness`` rows older
+    than the watermark are dropped; without one every row counts.
     """
-    ev = events.withColumn("_ts", F.timestamp_millis("timestamp")).withWatermark("_ts", lateness)
+    ev = _event_time(events, lateness)
     return ev.groupBy(F.col("visitorid").alias("visitor_id"), F.session_window("_ts", gap).alias("_w")).agg(
         F.min("_ts").alias("session_started_at"),
         F.max("_ts").alias("session_ended_at"),
@@ -68,6 +76,7 @@ def start_session_stream(
     output_mode: str = "complete",
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    lateness: str | None = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Sessionize arriving events into ``target_table``.
 
@@ -76,10 +85,13 @@ def start_session_stream(
     the right session and the table is exact when the stream is drained.
     ``append`` emits each session once, after the watermark passes it, and
     drops its state: bounded state for an endless stream, at the price that
-    sessions still open at the end of a bounded stream are not emitted.
+    rows later than ``lateness`` (required then) are dropped and sessions
+    still open at the end of a bounded stream are not emitted.
     """
     configure(spark)
-    sessions = session_counts(read_event_stream(spark, landing, fmt, max_files_per_trigger))
+    if output_mode == "append" and not lateness:
+        raise ValueError("append mode needs a lateness to close sessions")
+    sessions = session_counts(read_event_stream(spark, landing, fmt, max_files_per_trigger), lateness=lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         mode = "overwrite" if output_mode == "complete" else "append"
@@ -102,9 +114,13 @@ def start_session_stream(
 # -- daily counts ------------------------------------------------------------------------
 
 
-def daily_visitor_counts(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Running rows per (UTC day, event type, visitor), with watermark-based state eviction."""
-    ev = events.withColumn("_ts", F.timestamp_millis("timestamp")).withWatermark("_ts", lateness)
+def daily_visitor_counts(events: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
+    """Running rows per (UTC day, event type, visitor).
+
+    With a ``lateness``, days older than the watermark leave the state and
+    later rows for them are dropped; without one, every row counts.
+    """
+    ev = _event_time(events, lateness)
     return ev.groupBy(F.window("_ts", "1 day").alias("_day"), "event", "visitorid").agg(
         F.count(F.lit(1)).alias("rows")
     ).select(F.to_date(F.col("_day.start")).alias("event_date"), "event", "visitorid", "rows")
@@ -117,13 +133,14 @@ def start_daily_count_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    lateness: str | None = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Keep per-(day, type, visitor) running counts; each batch's updated keys are
     written under ``partials_path/batch_id=<id>``, replacing that batch's folder if a
     restart re-runs it.  :func:`daily_counts_from_partials` folds them into the report.
     """
     configure(spark)
-    counts = daily_visitor_counts(read_event_stream(spark, landing, fmt, max_files_per_trigger))
+    counts = daily_visitor_counts(read_event_stream(spark, landing, fmt, max_files_per_trigger), lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
