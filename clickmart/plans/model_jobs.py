@@ -174,9 +174,18 @@ item_dimension AS (
   FROM item_universe u LEFT JOIN item_attributes a ON u.item_id = a.item_id
 )"""
 
-STAGE_EVENTS_REFERENCE_SQL = STAGE_EVENTS_SQL
-STAGE_CATEGORY_TREE_REFERENCE_SQL = STAGE_CATEGORY_TREE_SQL
-STAGE_ITEM_PROPERTIES_REFERENCE_SQL = STAGE_ITEM_PROPERTIES_SQL
+DATE_DIMENSION_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS date,
+       CAST(isodow(d) AS INTEGER) AS day_of_week_number, dayname(d) AS day_name,
+       CAST(dayofmonth(d) AS INTEGER) AS day_of_month, CAST(dayofyear(d) AS INTEGER) AS day_of_year,
+       isodow(d) >= 6 AS is_weekend, CAST(date_trunc('week', d) AS DATE) AS week_start_date,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year, CAST(month(d) AS INTEGER) AS month_number,
+       monthname(d) AS month_name, CAST(date_trunc('month', d) AS DATE) AS month_start_date,
+       CAST(quarter(d) AS INTEGER) AS quarter_number, 'Q' || CAST(quarter(d) AS VARCHAR) AS quarter_name,
+       CAST(date_trunc('quarter', d) AS DATE) AS quarter_start_date, CAST(year(d) AS INTEGER) AS year,
+       CAST(date_trunc('year', d) AS DATE) AS year_start_date
+FROM range(DATE '2015-01-01', DATE '2016-01-01', INTERVAL 1 DAY) t(d)"""
+
 SESSIONIZED_EVENTS_SQL = "WITH " + sessionized_cte() + "\nSELECT * FROM sessionized"
 EVENT_FACTS_SQL = "WITH " + EVENT_FACTS_CTE + "\nSELECT * FROM event_facts"
 SESSION_FACTS_SQL = "WITH " + session_facts_cte() + "\nSELECT * FROM session_facts"

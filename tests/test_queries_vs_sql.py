@@ -20,6 +20,7 @@ CASES = [
     (model_jobs.item_dimension, model_jobs.ITEM_DIMENSION_SQL),
     (model_jobs.category_hierarchy, model_jobs.CATEGORY_HIERARCHY_SQL),
     (model_jobs.category_dimension, model_jobs.CATEGORY_DIMENSION_SQL),
+    (model_jobs.date_dimension, model_jobs.DATE_DIMENSION_SQL),
     (model_jobs.events_enriched, model_jobs.EVENTS_ENRICHED_SQL),
     (report_jobs.daily_session_kpis, report_jobs.DAILY_SESSION_KPIS_SQL),
     (report_jobs.daily_event_kpis, report_jobs.DAILY_EVENT_KPIS_SQL),
