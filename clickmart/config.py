@@ -35,14 +35,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is whatever ``spark.checkpoint.dir`` names; it must be
-    visible to every executor.  The setting is required: a machine-local
-    scratch folder would not survive the loss of an executor.
+    visible to every executor.  When it is unset, a ``_checkpoints`` folder
+    under the catalog's warehouse location is used, which is shared storage
+    too; a machine-local scratch folder would not survive the loss of an
+    executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root
 
 

@@ -17,7 +17,7 @@ from clickmart.functions.keys import surrogate_key_column
 from clickmart.operators import reshape as R
 from clickmart.operators.calendar import generate_series
 from clickmart.operators.items import latest_rows
-from clickmart.plans.model_jobs import STAGE_ITEM_PROPERTIES_SQL, models, session_facts_cte
+from clickmart.plans.model_jobs import models, session_facts_cte
 from clickmart.sources.tables import EVENTS_TABLE, PROPERTY_PART_TABLES, read_table
 
 # Session measures turned into name/value rows.
