@@ -58,14 +58,22 @@ def _ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def build_warehouse(
-    spark: SparkSession, raw: RawTables, namespace: str = WAREHOUSE_NAMESPACE, **model_options
+    spark: SparkSession,
+    raw: RawTables,
+    namespace: str = WAREHOUSE_NAMESPACE,
+    audit: bool = False,
+    fail_on_audit: bool = False,
+    **model_options,
 ) -> DataFrame:
     """Rebuild every relation from ``raw`` and report (relation, layer, materialization, row_count).
 
     Views are registered as session views under their relation names;
     tables are written to ``<namespace>.<relation>`` with overwrite.  Table
     row counts are observed while writing, view row counts by counting the
-    view.
+    view.  With ``audit`` the declared checks run after the build and their
+    report is published as the session view ``warehouse_audit``; with
+    ``fail_on_audit`` as well, the build then raises :class:`AuditFailed`
+    (after every check ran) if any check failed.
     """
     configure(spark)
     models = Models(spark, raw, **model_options)
@@ -87,6 +95,13 @@ def build_warehouse(
             )
             count = int(observed.get["rows"])
         report.append((rel.name, rel.layer, rel.materialization, count))
+    if audit or fail_on_audit:
+        checks = audit_warehouse(published_relations(spark, namespace))
+        results = checks.collect()  # one row per declared check
+        spark.createDataFrame(results, checks.schema).createOrReplaceTempView("warehouse_audit")
+        failed = [r.asDict() for r in results if r["failures"]]
+        if fail_on_audit and failed:
+            raise AuditFailed(failed)
     return spark.createDataFrame(
         report, "relation string, layer string, materialization string, row_count bigint"
     )

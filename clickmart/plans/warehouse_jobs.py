@@ -26,14 +26,16 @@ def validate_raw_contracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild all relations from the raw tables and report their layer, materialization and rows."""
+    """Rebuild all relations from the raw tables, audit them, and report each
+    relation's layer, materialization and rows.  The audit report is left in
+    the session view ``warehouse_audit``."""
     raw = load_raw(configure(spark), folder)
-    return W.build_warehouse(spark, raw)
+    return W.build_warehouse(spark, raw, audit=True)
 
 
 def audit_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the warehouse, then report every declared check's failure count."""
-    build_warehouse(spark, folder).collect()
+    W.build_warehouse(spark, load_raw(configure(spark), folder)).collect()
     return W.audit_warehouse(W.published_relations(spark))
 
 

@@ -92,6 +92,8 @@ def test_build_and_audit(spark, sf001):
     assert ("sessionize_events", "item_id") in failing  # events without an item
     with pytest.raises(W.AuditFailed):
         W.gate_audit(audit)
+    with pytest.raises(W.AuditFailed, match="sessionize_events.item_id"):
+        W.build_warehouse(spark, load_raw(spark, sf001), "wh_test", fail_on_audit=True)
     # A rerun replaces every relation with identical contents.
     again = {r.relation: r.row_count for r in W.build_warehouse(spark, load_raw(spark, sf001), "wh_test").collect()}
     assert again == {k: v.row_count for k, v in report.items()}
