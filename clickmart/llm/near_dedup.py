@@ -10,9 +10,11 @@ linked documents form a group, however long the chain between them.
    a bin about as often as their similarity says.
 2. **Bands.** Documents that agree in all bins of a band are candidates.  Equal
    sets count as one from the start, so thousands of copies make no pairs.
-3. **Check.** Each candidate is compared, on full sets, with the hub of its
-   band: one member that stands for the others.  Only candidates that are then
-   still in different groups are compared with each other.
+3. **Check.** Elements that no other candidate has show which candidates can't
+   be similar enough to any or to a certain other one.  The rest are compared,
+   on full sets, with the hub of their band: the member with the fewest elements
+   of its own.  Only those that are then still in different groups are compared
+   with each other.
 4. **Groups.** Links are contracted to stars around the smallest member.
 
 At a similarity of 85 % two sets miss each other in all bands once in a million.
@@ -28,7 +30,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -127,9 +129,10 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _similar_sizes(a: str, b: str):
-    """Sets of too different sizes can't be similar enough."""
-    return 100 * F.least(a, b) >= SIMILARITY_PERCENT * F.greatest(a, b)
+def _may_be_similar(size: Column, alone: Column, other_size: Column, other_alone: Column) -> Column:
+    """Whether two sets can be similar enough, given their sizes and how many elements no other candidate has."""
+    common = F.least(size - alone, other_size - other_alone)
+    return 100 * common >= SIMILARITY_PERCENT * (size + other_size - common)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -170,8 +173,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("row").alias("row"), F.any_value("n_shingles").alias("size"), F.any_value("bands").alias("bands")
     )
     in_bands = nodes.select("node", "row", "size", F.explode("bands").alias("band"))
-    hubs = in_bands.groupBy("band").agg(F.min(F.struct("node", "size")).alias("hub"), F.count("*").alias("members")).where("members > 1")
-    members = stored(in_bands.join(hubs, "band").select("band", "node", "row", "size", "hub"), "bands")
+    shared_bands = in_bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(in_bands.join(shared_bands, "band").drop("members"), "bands")
 
     needed = stored(members.select("node", "row").distinct(), "candidates")
     few = needed.count() <= MOST_BROADCAST_KEYS
@@ -184,16 +187,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sets = stored(wanted.mapInArrow(elements, "node string, elements array<long>").dropDuplicates(["node"]), "sets")
 
-    to_hub = members.where(F.col("node") != F.col("hub.node")).where(_similar_sizes("size", "hub.size"))
+    owners = sets.select(F.xxhash64("node").alias("key"), F.explode("elements").alias("element"))
+    single = owners.groupBy("element").agg(F.count("*").alias("n"), F.min("key").alias("key")).where("n = 1")
+    alone = single.groupBy("key").agg(F.count("*").alias("alone"))
+    members = members.withColumn("key", F.xxhash64("node")).join(alone, "key", "left").drop("key", "row")
+    members = members.withColumn("alone", F.coalesce("alone", F.lit(0)))
+    members = stored(members.where(100 * (F.col("size") - F.col("alone")) >= SIMILARITY_PERCENT * F.col("size")), "bands")
+
+    hubs = members.groupBy("band").agg(F.min(F.struct("alone", "node", "size")).alias("hub"))
+    to_hub = members.join(hubs, "band").where(
+        (F.col("node") != F.col("hub.node")) & _may_be_similar(F.col("size"), F.col("alone"), F.col("hub.size"), F.col("hub.alone"))
+    )
     links = stored(_linked(to_hub.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), sets), "links")
     groups = connected(links)
 
     # What hubs didn't connect: members of one band that are still in different groups.
-    placed = members.join(groups, "node", "left").select("band", "node", "size", F.coalesce("group", "node").alias("group"))
+    placed = members.join(groups, "node", "left").select("band", "node", "size", "alone", F.coalesce("group", "node").alias("group"))
     mixed_bands = placed.groupBy("band").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first <> last")
     placed = stored(placed.join(mixed_bands.select("band"), "band"), "bands")
-    other = placed.toDF("band", "b", "b_size", "b_group")
-    across = placed.join(other, "band").where((F.col("group") < F.col("b_group")) & _similar_sizes("size", "b_size"))
+    other = placed.toDF("band", "b", "b_size", "b_alone", "b_group")
+    across = placed.join(other, "band").where(
+        (F.col("group") < F.col("b_group")) & _may_be_similar(F.col("size"), F.col("alone"), F.col("b_size"), F.col("b_alone"))
+    )
     more = stored(_linked(across.select(F.col("node").alias("a"), "b").distinct(), sets), "links")
     if not more.isEmpty():
         groups = connected(links.union(more))

@@ -21,6 +21,10 @@ LONGEST_CACHED_PART = 80
 _ADJACENT_SPACES = re.compile(r"\s\s")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 _PROBE = "One, two; 3 four's\nfive. Six"
+_WORDS_PROBE = " an An Über ñandú ÇA été"
+#: How byte-level tokenizers write bytes: those without a visible character of their own as U+0100 and on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class TextEncoder:
@@ -43,7 +47,10 @@ class TextEncoder:
         self._stems: dict[str, bytes] = {}
         before = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]
         self._space = before[: before.index("a")]
-        self._lower = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        self._lower = self._library(["A"]) == self._library(["a"])
+        self._direct = True  # single words may go straight to the model, if that gives the same ids
+        self._direct = self.encode(_WORDS_PROBE) == self._library([_WORDS_PROBE])[0]
+        self._parts, self._stems = {}, {}
         if any(" " in t for t in added) or self.encode(_PROBE) != self._library([_PROBE])[0]:
             raise ValueError(f"{path} merges tokens across spaces, so texts can't be cut there")
 
@@ -106,8 +113,11 @@ class TextEncoder:
         others = []
         for stem in missing:
             word = stem[1:] if stem[:1] == " " else stem
-            if word.isascii() and word.isalpha():  # a single word, which neither normalizing nor splitting changes further
-                found = tokenize((space if len(word) < len(stem) else "") + (word.lower() if lower else word))
+            if self._direct and word.isalpha() and max(word) < "\u0100":  # neither normalizing nor splitting changes it but for case
+                word = word.lower() if lower else word
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+                found = tokenize(space + word if stem[0] == " " else word)
                 stems[stem] = array("I", [token.id for token in found]).tobytes()
             else:
                 others.append(stem)
