@@ -205,11 +205,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = members.join(groups, "node", "left").select("band", "node", "size", "alone", F.coalesce("group", "node").alias("group"))
     mixed_bands = placed.groupBy("band").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first <> last")
     placed = stored(placed.join(mixed_bands.select("band"), "band"), "bands")
-    other = placed.toDF("band", "b", "b_size", "b_alone", "b_group")
+    placed = placed.join(placed.groupBy("node").agg(F.collect_set("band").alias("bands")), "node")
+    placed = placed.select("band", "node", "size", "alone", "group", "bands")
+    other = placed.toDF("band", "b", "b_size", "b_alone", "b_group", "b_bands")
     across = placed.join(other, "band").where(
-        (F.col("group") < F.col("b_group")) & _may_be_similar(F.col("size"), F.col("alone"), F.col("b_size"), F.col("b_alone"))
+        (F.col("group") < F.col("b_group"))
+        & _may_be_similar(F.col("size"), F.col("alone"), F.col("b_size"), F.col("b_alone"))
+        & (F.col("band") == F.array_min(F.array_intersect("bands", "b_bands")))  # each pair in one band only
     )
-    more = stored(_linked(across.select(F.col("node").alias("a"), "b").distinct(), sets), "links")
+    more = stored(_linked(across.select(F.col("node").alias("a"), "b"), sets), "links")
     if not more.isEmpty():
         groups = connected(links.union(more))
 
