@@ -76,7 +76,7 @@ def date_spine(spark: SparkSession, datepart: str, start, end) -> DataFrame:
             months = {"month": 1, "quarter": 3, "year": 12}[datepart]
             value = F.add_months(base, (F.col("id") * months).cast("int"))
     else:
-        value = F.timestamp_add(datepart.upper(), F.col("id"), F.lit(s).cast("timestamp"))
+        value = F.timestamp_add(datepart.upper(), F.col("id"), F.lit(s.isoformat(sep=" ")).cast("timestamp"))
     return ids.select(value.alias(f"date_{datepart}"))
 
 

@@ -60,17 +60,6 @@ def contract_report(df: DataFrame, dataset: str, required: Sequence[str]) -> Dat
     return stacked
 
 
-def check_contract(df: DataFrame, dataset: str, required: Sequence[str]) -> None:
-    """Gate on the contract: raise ``ValueError`` naming the first bad column."""
-    missing = sorted(c for c in required if c not in df.columns)
-    if missing:
-        raise ValueError(f"{dataset}: required columns missing: {', '.join(missing)}")
-    row = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in required]).first()
-    for c in required:
-        if row[c]:
-            raise ValueError(f"{dataset}: column {c} holds {row[c]} null values")
-
-
 # -- column checks -------------------------------------------------------------
 
 

@@ -51,14 +51,14 @@ def event_order(ms: Column | str = "_ms") -> list[Column]:
     """The order of one visitor's events.
 
     Time first, then item (nulls last), event text in binary order, then
-    transaction id with null read as -1.  Rows equal in all of these are exact
+    transaction id with null read as -1, which column ``_transaction`` holds.  Rows equal in all of these are exact
     repeats and interchangeable.
     """
     return [
         F.col(ms) if isinstance(ms, str) else ms,
         F.col("item_id").asc_nulls_last(),
         F.col("event_type"),
-        F.coalesce(F.col("transaction_id"), F.lit(-1)),
+        F.col("_transaction"),
     ]
 
 
@@ -88,7 +88,7 @@ def sessionize(
 
     rows = events.withColumn("_ms", F.unix_millis("event_timestamp")).withColumn(
         "_slot", F.floor(F.col("_ms") / F.lit(slot_ms))
-    )
+    ).withColumn("_transaction", F.coalesce("transaction_id", F.lit(-1)))  # a column, so that both windows share one sort
 
     # Per (visitor, slot): the first and last instant and the row count.
     slots = rows.groupBy("visitor_id", "_slot").agg(

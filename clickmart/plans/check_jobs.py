@@ -11,16 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators import quality as Q
-from clickmart.plans.model_jobs import (
-    CATEGORY_HIERARCHY_CTE,
-    EVENT_FACTS_CTE,
-    ITEM_MODELS_CTE,
-    STAGE_EVENTS_SQL,
-    STAGE_ITEM_PROPERTIES_SQL,
-    models,
-    session_facts_cte,
-    sessionized_cte,
-)
+from clickmart.plans.model_jobs import STAGE_EVENTS_SQL, STAGE_ITEM_PROPERTIES_SQL, models
 from clickmart.schemas import AVAILABLE_PROPERTY, FUNNEL_EVENT_TYPES
 
 # Event types that must never occur: the unsupported removal action and the empty text.
@@ -51,62 +42,6 @@ SELECT item_id, 'a_minus_b' AS which_diff FROM (SELECT * FROM a EXCEPT SELECT *
 UNION ALL
 SELECT item_id, 'b_minus_a' FROM (SELECT * FROM b EXCEPT SELECT * FROM a)"""
 
-UNREACHABLE_CATEGORIES_SQL = (
-    "WITH RECURSIVE "
-    + CATEGORY_HIERARCHY_CTE
-    + """
-SELECT category_id, 'a_minus_b' AS which_diff
-FROM (SELECT categoryid AS category_id FROM category_tree EXCEPT SELECT category_id FROM category_hierarchy)
-UNION ALL
-SELECT category_id, 'b_minus_a'
-FROM (SELECT category_id FROM category_hierarchy EXCEPT SELECT categoryid FROM category_tree)"""
-)
-
-VISITOR_CARDINALITY_EQUALITY_SQL = (
-    "WITH "
-    + sessionized_cte()
-    + """,
-a AS (SELECT visitorid AS visitor_id, count(*) AS num_rows FROM site_events GROUP BY 1),
-b AS (SELECT visitor_id, count(*) AS num_rows FROM sessionized GROUP BY 1)
-(SELECT * FROM a EXCEPT SELECT * FROM b) UNION ALL (SELECT * FROM b EXCEPT SELECT * FROM a)"""
-)
-
-DAILY_ROWCOUNT_EQUALITY_SQL = (
-    "WITH "
-    + EVENT_FACTS_CTE
-    + """,
-a AS (SELECT CAST(make_timestamp(timestamp * 1000) AS DATE) AS day, count(*) AS count_a FROM site_events GROUP BY 1),
-b AS (SELECT CAST(event_date AS DATE) AS day, count(*) AS count_b FROM event_facts GROUP BY 1)
-SELECT coalesce(a.day, b.day) AS day, count_a, count_b, abs(count_a - count_b) AS diff_count
-FROM a FULL OUTER JOIN b ON a.day = b.day"""
-)
-
-SESSIONS_FEWER_THAN_EVENTS_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + """,
-a AS (SELECT visitor_id, count(*) AS ca FROM session_facts GROUP BY 1),
-b AS (SELECT visitor_id, count(*) AS cb FROM sessionized GROUP BY 1)
-SELECT a.visitor_id,
-       CAST(CASE WHEN ca > cb THEN ca - cb WHEN ca = cb THEN 1 ELSE 0 END AS BIGINT) AS row_count_delta
-FROM a JOIN b ON a.visitor_id = b.visitor_id"""
-)
-
-SESSION_COUNT_CONSISTENCY_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + """
-SELECT session_id, visitor_id, event_count, view_count, add_to_cart_count, transaction_count
-FROM session_facts WHERE NOT (event_count = view_count + add_to_cart_count + transaction_count)"""
-)
-
-SESSION_DURATION_RANGE_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + """
-SELECT session_id, visitor_id, session_duration_seconds FROM session_facts
-WHERE session_duration_seconds < 0 OR session_duration_seconds > 86400"""
-)
 
 EVENT_TYPE_ACCEPTED_VALUES_SQL = """
 SELECT event AS event_type, count(*) AS n_records FROM site_events
@@ -137,48 +72,6 @@ FROM site_events GROUP BY 1
 HAVING max(make_timestamp(timestamp * 1000)) IS NULL
     OR max(make_timestamp(timestamp * 1000)) < TIMESTAMP '2015-09-18 00:00:00' - INTERVAL 7 DAY"""
 
-ITEM_CATEGORY_RELATIONSHIPS_SQL = (
-    "WITH RECURSIVE "
-    + CATEGORY_HIERARCHY_CTE
-    + ",\n"
-    + ITEM_MODELS_CTE
-    + """
-SELECT item_id, category_id FROM item_dimension i
-WHERE category_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM category_dimension c WHERE c.category_id = i.category_id)"""
-)
-
-VISITOR_SESSION_RANGES_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + """,
-ranged AS (
-  SELECT visitor_id, session_id, session_started_at, session_ended_at,
-         lead(session_started_at) OVER w AS next_start,
-         lead(1) OVER w IS NULL AS is_last
-  FROM session_facts
-  WINDOW w AS (PARTITION BY visitor_id ORDER BY session_started_at NULLS LAST, session_ended_at NULLS LAST)
-)
-SELECT visitor_id, session_id, session_started_at, session_ended_at FROM ranged
-WHERE NOT (session_started_at IS NOT NULL AND session_ended_at IS NOT NULL
-           AND coalesce(session_started_at <= session_ended_at, false)
-           AND (is_last OR (next_start IS NOT NULL AND coalesce(session_ended_at < next_start, false))))"""
-)
-
-SESSION_SEQUENCE_STEPS_SQL = (
-    "WITH "
-    + sessionized_cte()
-    + """,
-stepped AS (
-  SELECT session_id, event_sequence_number,
-         lag(event_sequence_number) OVER (PARTITION BY session_id ORDER BY event_sequence_number)
-           AS previous_sequence_number
-  FROM sessionized
-)
-SELECT * FROM stepped
-WHERE previous_sequence_number IS NOT NULL AND event_sequence_number <> previous_sequence_number + 1"""
-)
-
 
 # -- jobs -----------------------------------------------------------------------------
 

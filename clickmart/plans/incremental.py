@@ -6,9 +6,8 @@ stored rows plus the new snapshots, so the result equals the rule applied to
 the whole history, and merging the same increment twice changes nothing
 (the rule is a maximum, which is idempotent).
 
-Without a transactional table format the merged result is written as a new
-version of the whole table; the merge input is checkpointed first, so the
-table can be overwritten although it is also read.
+The merged result is written as a new version of the whole table, which
+then replaces the old one.
 """
 
 from __future__ import annotations
@@ -16,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.config import checkpoint_root, configure
+from clickmart.config import configure
 from clickmart.operators.items import LATEST_PROPERTY_NAMES, latest_item_properties
 from clickmart.operators.staging import stage_item_properties
+from clickmart.sources.publish import publish_table
 
 
 def _as_snapshots(latest: DataFrame) -> DataFrame:
@@ -37,15 +37,11 @@ def merge_latest(existing: DataFrame, raw_increment: DataFrame) -> DataFrame:
 def initial_load(spark: SparkSession, raw_properties: DataFrame, table: str) -> None:
     """Replace ``table`` with the latest rows of ``raw_properties``."""
     configure(spark)
-    latest_item_properties(stage_item_properties(raw_properties)).write.mode("overwrite").saveAsTable(table)
+    publish_table(latest_item_properties(stage_item_properties(raw_properties)), table)
 
 
 def upsert_latest(spark: SparkSession, raw_increment: DataFrame, table: str) -> DataFrame:
     """Merge ``raw_increment`` into ``table`` (keyed by item and property) and return the table."""
     configure(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-    merged = merge_latest(spark.table(table), raw_increment).checkpoint(eager=True)
-    merged.write.mode("overwrite").saveAsTable(table)
+    publish_table(merge_latest(spark.table(table), raw_increment), table)
     return spark.table(table)

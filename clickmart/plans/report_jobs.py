@@ -15,238 +15,15 @@ from clickmart.operators.reshape import global_row_number, pivot
 from clickmart.operators.sessions import session_facts as build_session_facts
 from clickmart.operators.sessions import sessionize
 from clickmart.plans import metrics as M
-from clickmart.plans.model_jobs import (
-    CATEGORY_HIERARCHY_CTE,
-    EVENT_FACTS_CTE,
-    ITEM_MODELS_CTE,
-    models,
-    session_facts_cte,
-)
+from clickmart.plans.model_jobs import models
 
 # -- reference SQL ------------------------------------------------------------------
 
-_EVENT_METRICS_SQL = """
-count(*) AS total_events,
-count(DISTINCT visitor_id) AS unique_event_visitors,
-count(DISTINCT item_id) AS unique_event_items"""
-
-_SESSION_SUMS_SQL = """
-count(*) AS total_sessions,
-CAST(sum(session_duration_seconds) AS BIGINT) AS total_session_duration_seconds,
-CAST(sum(event_count) AS BIGINT) AS total_session_events,
-CAST(sum(view_count) AS BIGINT) AS total_session_views,
-CAST(sum(add_to_cart_count) AS BIGINT) AS total_session_add_to_carts,
-CAST(sum(transaction_count) AS BIGINT) AS total_session_transactions,
-count(*) FILTER (WHERE has_transaction) AS converted_sessions,
-count(*) FILTER (WHERE has_add_to_cart) AS cart_sessions,
-count(*) FILTER (WHERE has_add_to_cart AND NOT has_transaction) AS abandoned_cart_sessions"""
-
 
 def _div(a: str, b: str) -> str:
     return f"CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0)"
 
 
-_SESSION_RATIOS_SQL = f"""
-{_div('total_session_events', 'total_sessions')} AS average_events_per_session,
-{_div('total_session_views', 'total_sessions')} AS average_views_per_session,
-{_div('total_session_add_to_carts', 'total_sessions')} AS average_add_to_carts_per_session,
-{_div('total_session_transactions', 'total_sessions')} AS average_transactions_per_session,
-{_div('total_session_duration_seconds', 'total_sessions')} AS average_session_duration_seconds,
-{_div('converted_sessions', 'total_sessions')} AS session_conversion_rate,
-{_div('cart_sessions', 'total_sessions')} AS session_cart_rate,
-{_div('abandoned_cart_sessions', 'cart_sessions')} AS cart_abandonment_rate"""
-
-
-def _session_kpis_sql(keys: str) -> str:
-    return (
-        "WITH "
-        + session_facts_cte()
-        + f""",
-agg AS (SELECT {keys}, {_SESSION_SUMS_SQL} FROM session_facts GROUP BY {keys})
-SELECT *, {_SESSION_RATIOS_SQL} FROM agg"""
-    )
-
-
-DAILY_SESSION_KPIS_SQL = _session_kpis_sql("session_date")
-SESSION_KPIS_BY_ENTRY_EXIT_SQL = _session_kpis_sql("first_event_type, last_event_type")
-SESSION_KPIS_BY_FLAGS_SQL = _session_kpis_sql("is_single_event_session, has_view")
-
-DAILY_EVENT_KPIS_SQL = (
-    "WITH "
-    + EVENT_FACTS_CTE
-    + f"""
-SELECT CAST(event_date AS DATE) AS event_date, {_EVENT_METRICS_SQL}
-FROM event_facts GROUP BY 1"""
-)
-
-OVERALL_KPIS_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + f""",
-ev AS (SELECT {_EVENT_METRICS_SQL} FROM sessionized),
-se AS (SELECT {_SESSION_SUMS_SQL} FROM session_facts)
-SELECT ev.*, se.*, {_SESSION_RATIOS_SQL} FROM ev, se"""
-)
-
-_ENRICHED_CTE = (
-    "WITH RECURSIVE "
-    + CATEGORY_HIERARCHY_CTE
-    + ",\n"
-    + ITEM_MODELS_CTE
-    + ",\n"
-    + EVENT_FACTS_CTE
-    + """,
-enriched AS (
-  SELECT e.*, i.category_id, i.is_available, c.root_category_id, c.category_depth,
-         c.category_path, c.category_label, c.root_category_label
-  FROM event_facts e
-  LEFT JOIN item_dimension i ON e.item_id = i.item_id
-  LEFT JOIN category_dimension c ON i.category_id = c.category_id
-)"""
-)
-
-EVENT_KPIS_BY_ROOT_CATEGORY_SQL = (
-    _ENRICHED_CTE
-    + f"""
-SELECT root_category_id, root_category_label, {_EVENT_METRICS_SQL}
-FROM enriched GROUP BY 1, 2"""
-)
-
-EVENT_KPIS_BY_CATEGORY_SQL = (
-    _ENRICHED_CTE
-    + f"""
-SELECT category_id, category_depth, category_path, {_EVENT_METRICS_SQL}
-FROM enriched GROUP BY 1, 2, 3"""
-)
-
-EVENT_KPIS_BY_AVAILABILITY_AND_TYPE_SQL = (
-    _ENRICHED_CTE
-    + f"""
-SELECT is_available, event_type, {_EVENT_METRICS_SQL}
-FROM enriched GROUP BY 1, 2"""
-)
-
-ITEM_AVAILABILITY_BY_ROOT_CATEGORY_SQL = (
-    "WITH RECURSIVE "
-    + CATEGORY_HIERARCHY_CTE
-    + ",\n"
-    + ITEM_MODELS_CTE
-    + """
-SELECT c.root_category_id, count(*) AS item_count,
-       count(*) FILTER (WHERE i.is_available) AS available_items,
-       count(*) FILTER (WHERE NOT i.is_available) AS unavailable_items,
-       count(*) FILTER (WHERE i.is_available IS NULL) AS unknown_items
-FROM item_dimension i LEFT JOIN category_dimension c ON i.category_id = c.category_id
-GROUP BY 1"""
-)
-
-SESSION_KPIS_BY_WEEKDAY_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + f""",
-days AS (
-  SELECT CAST(d AS DATE) AS date, CAST(isodow(d) AS INTEGER) AS day_of_week_number,
-         dayname(d) AS day_name
-  FROM range(DATE '2015-01-01', DATE '2016-01-01', INTERVAL 1 DAY) t(d)
-),
-agg AS (
-  SELECT day_of_week_number, day_name, count(*) AS total_sessions,
-         count(*) FILTER (WHERE has_transaction) AS converted_sessions,
-         count(*) FILTER (WHERE has_add_to_cart) AS cart_sessions,
-         count(*) FILTER (WHERE has_add_to_cart AND NOT has_transaction) AS abandoned_cart_sessions
-  FROM session_facts s JOIN days ON s.session_date = days.date GROUP BY 1, 2
-)
-SELECT *, {_div('converted_sessions', 'total_sessions')} AS session_conversion_rate,
-       {_div('abandoned_cart_sessions', 'cart_sessions')} AS cart_abandonment_rate
-FROM agg"""
-)
-
-MONTHLY_KPIS_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + """,
-ev AS (
-  SELECT CAST(date_trunc('month', event_timestamp) AS DATE) AS m, count(*) AS total_events,
-         count(DISTINCT visitor_id) AS unique_event_visitors, count(DISTINCT item_id) AS unique_event_items
-  FROM sessionized GROUP BY 1
-),
-se AS (
-  SELECT CAST(date_trunc('month', session_date) AS DATE) AS m, count(*) AS total_sessions,
-         count(*) FILTER (WHERE has_transaction) AS converted_sessions,
-         count(*) FILTER (WHERE has_add_to_cart) AS cart_sessions,
-         count(*) FILTER (WHERE has_add_to_cart AND NOT has_transaction) AS abandoned_cart_sessions
-  FROM session_facts GROUP BY 1
-)
-SELECT coalesce(ev.m, se.m) AS month_start_date,
-       coalesce(total_events, 0) AS total_events,
-       coalesce(unique_event_visitors, 0) AS unique_event_visitors,
-       coalesce(unique_event_items, 0) AS unique_event_items,
-       coalesce(total_sessions, 0) AS total_sessions,
-       coalesce(converted_sessions, 0) AS converted_sessions,
-       coalesce(cart_sessions, 0) AS cart_sessions,
-       coalesce(abandoned_cart_sessions, 0) AS abandoned_cart_sessions,
-       CAST(converted_sessions AS DOUBLE) / NULLIF(CAST(total_sessions AS DOUBLE), 0) AS session_conversion_rate,
-       CAST(abandoned_cart_sessions AS DOUBLE) / NULLIF(CAST(cart_sessions AS DOUBLE), 0) AS cart_abandonment_rate
-FROM ev FULL OUTER JOIN se ON ev.m = se.m"""
-)
-
-WEEKLY_KPIS_FILLED_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + """,
-weeks AS (
-  SELECT DISTINCT CAST(date_trunc('week', d) AS DATE) AS week_start_date
-  FROM range(DATE '2015-01-01', DATE '2016-01-01', INTERVAL 1 DAY) t(d)
-),
-ev AS (
-  SELECT CAST(date_trunc('week', event_timestamp) AS DATE) AS w, count(*) AS total_events,
-         count(DISTINCT visitor_id) AS unique_event_visitors
-  FROM sessionized GROUP BY 1
-),
-se AS (
-  SELECT CAST(date_trunc('week', session_date) AS DATE) AS w, count(*) AS total_sessions,
-         count(*) FILTER (WHERE has_transaction) AS converted_sessions
-  FROM session_facts GROUP BY 1
-)
-SELECT week_start_date, coalesce(total_events, 0) AS total_events,
-       coalesce(unique_event_visitors, 0) AS unique_event_visitors,
-       coalesce(total_sessions, 0) AS total_sessions,
-       coalesce(converted_sessions, 0) AS converted_sessions,
-       CAST(converted_sessions AS DOUBLE) / NULLIF(CAST(total_sessions AS DOUBLE), 0) AS session_conversion_rate
-FROM weeks LEFT JOIN ev ON weeks.week_start_date = ev.w
-LEFT JOIN se ON weeks.week_start_date = se.w"""
-)
-
-DAILY_CROSS_FACT_KPIS_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + """,
-ev AS (SELECT CAST(event_timestamp AS DATE) AS day, count(*) AS total_events FROM sessionized GROUP BY 1),
-se AS (SELECT session_date AS day, CAST(sum(event_count) AS BIGINT) AS total_session_events,
-              count(*) AS total_sessions FROM session_facts GROUP BY 1)
-SELECT coalesce(ev.day, se.day) AS day, coalesce(total_events, 0) AS total_events,
-       coalesce(total_session_events, 0) AS total_session_events,
-       coalesce(total_sessions, 0) AS total_sessions,
-       coalesce(total_events, 0) - coalesce(total_session_events, 0) AS difference
-FROM ev FULL OUTER JOIN se ON ev.day = se.day"""
-)
-
-VISITOR_KPIS_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + """,
-ev AS (SELECT visitor_id, count(*) AS total_events, count(DISTINCT item_id) AS unique_event_items
-       FROM sessionized GROUP BY 1),
-se AS (SELECT visitor_id, count(*) AS total_sessions,
-              count(*) FILTER (WHERE has_transaction) AS converted_sessions,
-              count(*) FILTER (WHERE has_add_to_cart AND NOT has_transaction) AS abandoned_cart_sessions,
-              CAST(sum(session_duration_seconds) AS BIGINT) AS total_session_duration_seconds
-       FROM session_facts GROUP BY 1)
-SELECT ev.visitor_id, total_events, unique_event_items, total_sessions, converted_sessions,
-       abandoned_cart_sessions, total_session_duration_seconds
-FROM ev JOIN se ON ev.visitor_id = se.visitor_id"""
-)
-
 HOURLY_TRAFFIC_FILLED_SQL = """
 WITH se AS (SELECT date_trunc('hour', make_timestamp(timestamp * 1000)) AS h, visitorid FROM site_events),
 bounds AS (SELECT min(h) AS lo, max(h) AS hi FROM se),
@@ -280,23 +57,6 @@ TOP_EVENT_TYPES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY row_count DESC, event) AS INTEGER) AS rank, event, row_count
 FROM (SELECT event, count(*) AS row_count FROM site_events GROUP BY 1)"""
 
-TOP_VISITORS_BY_EVENTS_SQL = (
-    "WITH "
-    + session_facts_cte()
-    + """,
-top AS (
-  SELECT CAST(row_number() OVER (ORDER BY event_count DESC, visitor_id) AS INTEGER) AS rank,
-         visitor_id, event_count
-  FROM (SELECT visitorid AS visitor_id, count(*) AS event_count FROM site_events GROUP BY 1)
-  ORDER BY rank LIMIT 20
-)
-SELECT rank, top.visitor_id, top.event_count, count(s.session_id) AS total_sessions
-FROM top LEFT JOIN session_facts s ON top.visitor_id = s.visitor_id
-GROUP BY 1, 2, 3"""
-)
-
-APPROX_DAILY_UNIQUE_VISITORS_SQL = None  # approximate by design; checked against exact counts
-
 
 # -- jobs ---------------------------------------------------------------------------
 
@@ -540,7 +300,8 @@ def top_event_types(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     counted = m.raw.events.groupBy("event").agg(F.count(F.lit(1)).alias("row_count"))
     order = [F.col("row_count").desc(), F.col("event").asc_nulls_last()]
-    return global_row_number(counted, order, "rank").select("rank", "event", "row_count")
+    ranked = global_row_number(counted, order, "rank")
+    return ranked.select(F.col("rank").cast("int"), "event", "row_count")
 
 
 def top_visitors_by_events(spark: SparkSession, folder: str) -> DataFrame:

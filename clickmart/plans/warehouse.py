@@ -21,8 +21,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.config import checkpoint_root, configure
+from clickmart.config import configure, materialized
 from clickmart.plans.models import Models
+from clickmart.sources.publish import publish_table
 from clickmart.sources.tables import RawTables
 
 WAREHOUSE_NAMESPACE = "warehouse"
@@ -51,12 +52,6 @@ RELATIONS = (
 )
 
 
-def _ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-
-
 def build_warehouse(
     spark: SparkSession,
     raw: RawTables,
@@ -77,9 +72,8 @@ def build_warehouse(
     """
     configure(spark)
     models = Models(spark, raw, **model_options)
-    _ensure_rdd_checkpoint_dir(spark)
-    # Cut the lineage once: both facts and the view read the same rows.
-    sessionized = models.sessionize_events.checkpoint(eager=True)
+    # Written once: both facts and the view read the same rows.
+    sessionized = materialized(models.sessionize_events, "sessionized")
     models.__dict__["sessionize_events"] = sessionized
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     report = []
@@ -90,9 +84,7 @@ def build_warehouse(
             count = df.count()
         else:
             observed = Observation(f"build_{rel.name}")
-            df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").saveAsTable(
-                f"`{namespace}`.`{rel.name}`"
-            )
+            publish_table(df.observe(observed, F.count(F.lit(1)).alias("rows")), f"`{namespace}`.`{rel.name}`")
             count = int(observed.get["rows"])
         report.append((rel.name, rel.layer, rel.materialization, count))
     if audit or fail_on_audit:
@@ -116,11 +108,6 @@ def published_relations(spark: SparkSession, namespace: str = WAREHOUSE_NAMESPAC
     return out
 
 
-def model_relations(models: Models) -> dict[str, DataFrame]:
-    """The same relations as lazy plans, without publishing anything."""
-    return {rel.name: getattr(models, rel.name) for rel in RELATIONS}
-
-
 # Declared checks: relation -> (not-null columns, unique columns).
 _SESSION_FACT_COLUMNS = (
     "session_id",

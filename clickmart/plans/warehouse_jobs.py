@@ -6,22 +6,38 @@ relations go to the session catalog.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import configure
 from clickmart.plans import warehouse as W
 from clickmart.plans.incremental import initial_load, upsert_latest
 from clickmart.sources import ingest
-from clickmart.sources.tables import load_raw, read_item_property_part
+from clickmart.sources.tables import (
+    CATEGORY_TREE_TABLE,
+    EVENTS_TABLE,
+    PROPERTY_PART_TABLES,
+    load_raw,
+    read_item_property_part,
+    read_table,
+)
 
 INCREMENTAL_TABLE = f"{W.WAREHOUSE_NAMESPACE}.latest_item_properties_incremental"
 
 
 def validate_raw_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw dataset and required column: is it missing, how many nulls it holds."""
-    raw = load_raw(configure(spark), folder)
+    configure(spark)
+    parts = [read_table(spark, folder, part) for part in PROPERTY_PART_TABLES]
+    # A column that either part lacks is missing from the log.
+    in_all = [c for c in parts[0].columns if all(c in part.columns for part in parts)]
     return ingest.raw_contract_report(
-        {"events": raw.events, "category_tree": raw.category_tree, "item_properties": raw.item_properties}
+        {
+            "events": read_table(spark, folder, EVENTS_TABLE),
+            "category_tree": read_table(spark, folder, CATEGORY_TREE_TABLE),
+            "item_properties": reduce(DataFrame.unionByName, [part.select(*in_all) for part in parts]),
+        }
     )
 
 

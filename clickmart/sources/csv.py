@@ -17,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmart.schemas import CATEGORY_TREE_SCHEMA, EVENTS_SCHEMA, ITEM_PROPERTIES_SCHEMA
@@ -35,12 +34,14 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": _NULL_MARKER,
     "emptyValue": "",
+    "escape": '"',
 }
 
 WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
 }
 
 
@@ -85,15 +86,6 @@ def read_item_properties_csv(spark: SparkSession, paths: Sequence[str]) -> DataF
     return read_csv(spark, list(paths), ITEM_PROPERTIES_SCHEMA)
 
 
-def force_parse(df: DataFrame) -> dict[str, int]:
-    """Parse every column of every row in one pass and return non-null counts.
-
-    Raises the parser's error on the first malformed value.
-    """
-    row = df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]).first()
-    return row.asDict()
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write headed CSV part files that :func:`read_csv` reads back exactly."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)

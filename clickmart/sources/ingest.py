@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickmart.config import configure
 from clickmart.schemas import RAW_CONTRACTS
 from clickmart.sources.csv import read_category_tree_csv, read_events_csv, read_item_properties_csv
+from clickmart.sources.publish import publish_table
 
 RAW_NAMESPACE = "raw"
 
@@ -71,9 +72,7 @@ def ingest_raw(
     written: list[tuple[str, int]] = []
     for name, df in datasets.items():
         observed = Observation(f"ingest_{name}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").saveAsTable(
-            f"`{namespace}`.`{name}`"
-        )
+        publish_table(df.observe(observed, F.count(F.lit(1)).alias("rows")), f"`{namespace}`.`{name}`")
         written.append((name, int(observed.get["rows"])))
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.config import configure
 from clickmart.schemas import ADD_TO_CART, EVENTS_SCHEMA, TRANSACTION, VIEW
 from clickmart.sources.csv import READ_OPTIONS
+from clickmart.sources.publish import publish_table
 
 # Allowed lateness when state must be bounded.  By default no watermark is
 # set: every row counts however late it arrives, and state is kept.
@@ -94,8 +95,7 @@ def start_session_stream(
     sessions = session_counts(read_event_stream(spark, landing, fmt, max_files_per_trigger), lateness=lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        mode = "overwrite" if output_mode == "complete" else "append"
-        batch.write.mode(mode).saveAsTable(target_table)
+        publish_table(batch, target_table)
 
     if output_mode == "append":
         return (

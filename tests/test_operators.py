@@ -78,8 +78,8 @@ def test_calendar(spark):
 
 def test_pivot_and_unpivot(spark):
     df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("S", "blue's"), ("M", "red")], "size string, color string")
-    out = {r["size"]: r.asDict() for r in R.pivot(df, ["size"], "color", ["red", "blue", "blue's"], slug_names=True).collect()}
-    assert out["M"] == {"size": "M", "red": 1, "blue": 0, "blues": 0}
+    out = {r["size"]: r.asDict() for r in R.pivot(df, ["size"], "color", ["red", "blue", "blue's"]).collect()}
+    assert out["M"] == {"size": "M", "red": 1, "blue": 0, "blue's": 0}
     rows = spark.createDataFrame(
         [(1, dt.date(2017, 1, 1), "a", None, True)],
         "customer_id int, created_at date, status string, segment string, is_updated boolean",
@@ -110,7 +110,7 @@ def test_union_relations(spark):
     a = spark.createDataFrame([(1, "x", "7")], "id int, name string, favorite_number string")
     b = spark.createDataFrame([(2, "blue", 3)], "id int, favorite_color string, favorite_number int")
     out = R.union_relations([("a", a), ("b", b)])
-    assert out.columns == ["_dbt_source_relation", "id", "name", "favorite_number", "favorite_color"]
+    assert out.columns == ["_source_relation", "id", "name", "favorite_number", "favorite_color"]
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1, "x", "7", None), ("b", 2, None, "3", "blue")]
     with pytest.raises(ValueError):
         R.union_relations([("a", a)], include=["id"], exclude=["name"])

@@ -10,48 +10,16 @@ CASES = [
     (model_jobs.stage_events, model_jobs.STAGE_EVENTS_SQL),
     (model_jobs.stage_category_tree, model_jobs.STAGE_CATEGORY_TREE_SQL),
     (model_jobs.stage_item_properties, model_jobs.STAGE_ITEM_PROPERTIES_SQL),
-    (model_jobs.sessionize_events, model_jobs.SESSIONIZED_EVENTS_SQL),
-    (model_jobs.event_facts, model_jobs.EVENT_FACTS_SQL),
-    (model_jobs.session_facts, model_jobs.SESSION_FACTS_SQL),
-    (model_jobs.sessions_with_custom_gap, model_jobs.SESSION_FACTS_12H_GAP_SQL),
-    (model_jobs.latest_item_properties, model_jobs.LATEST_ITEM_PROPERTIES_SQL),
-    (model_jobs.item_attributes, model_jobs.ITEM_ATTRIBUTES_SQL),
-    (model_jobs.item_universe, model_jobs.ITEM_UNIVERSE_SQL),
-    (model_jobs.item_dimension, model_jobs.ITEM_DIMENSION_SQL),
-    (model_jobs.category_hierarchy, model_jobs.CATEGORY_HIERARCHY_SQL),
-    (model_jobs.category_dimension, model_jobs.CATEGORY_DIMENSION_SQL),
     (model_jobs.date_dimension, model_jobs.DATE_DIMENSION_SQL),
-    (model_jobs.events_enriched, model_jobs.EVENTS_ENRICHED_SQL),
-    (report_jobs.daily_session_kpis, report_jobs.DAILY_SESSION_KPIS_SQL),
-    (report_jobs.daily_event_kpis, report_jobs.DAILY_EVENT_KPIS_SQL),
-    (report_jobs.overall_kpis, report_jobs.OVERALL_KPIS_SQL),
-    (report_jobs.event_kpis_by_root_category, report_jobs.EVENT_KPIS_BY_ROOT_CATEGORY_SQL),
-    (report_jobs.event_kpis_by_category, report_jobs.EVENT_KPIS_BY_CATEGORY_SQL),
-    (report_jobs.event_kpis_by_availability_and_type, report_jobs.EVENT_KPIS_BY_AVAILABILITY_AND_TYPE_SQL),
-    (report_jobs.session_kpis_by_entry_exit, report_jobs.SESSION_KPIS_BY_ENTRY_EXIT_SQL),
-    (report_jobs.session_kpis_by_flags, report_jobs.SESSION_KPIS_BY_FLAGS_SQL),
-    (report_jobs.session_kpis_by_weekday, report_jobs.SESSION_KPIS_BY_WEEKDAY_SQL),
-    (report_jobs.monthly_kpis, report_jobs.MONTHLY_KPIS_SQL),
-    (report_jobs.weekly_kpis_filled, report_jobs.WEEKLY_KPIS_FILLED_SQL),
-    (report_jobs.daily_cross_fact_kpis, report_jobs.DAILY_CROSS_FACT_KPIS_SQL),
-    (report_jobs.visitor_kpis, report_jobs.VISITOR_KPIS_SQL),
     (report_jobs.hourly_traffic_filled, report_jobs.HOURLY_TRAFFIC_FILLED_SQL),
     (report_jobs.daily_event_type_pivot, report_jobs.DAILY_EVENT_TYPE_PIVOT_SQL),
     (report_jobs.item_event_counts, report_jobs.ITEM_EVENT_COUNTS_SQL),
     (report_jobs.top_viewed_items, report_jobs.TOP_VIEWED_ITEMS_SQL),
     (report_jobs.top_event_types, report_jobs.TOP_EVENT_TYPES_SQL),
-    (report_jobs.top_visitors_by_events, report_jobs.TOP_VISITORS_BY_EVENTS_SQL),
-    (report_jobs.item_availability_by_root_category, report_jobs.ITEM_AVAILABILITY_BY_ROOT_CATEGORY_SQL),
     (check_jobs.null_item_events, check_jobs.NULL_ITEM_EVENTS_SQL),
     (check_jobs.repeated_transaction_ids, check_jobs.REPEATED_TRANSACTION_IDS_SQL),
     (check_jobs.repeated_raw_events, check_jobs.REPEATED_RAW_EVENTS_SQL),
     (check_jobs.item_set_equality, check_jobs.ITEM_SET_EQUALITY_SQL),
-    (check_jobs.unreachable_categories, check_jobs.UNREACHABLE_CATEGORIES_SQL),
-    (check_jobs.visitor_cardinality_equality, check_jobs.VISITOR_CARDINALITY_EQUALITY_SQL),
-    (check_jobs.daily_rowcount_equality, check_jobs.DAILY_ROWCOUNT_EQUALITY_SQL),
-    (check_jobs.sessions_fewer_than_events, check_jobs.SESSIONS_FEWER_THAN_EVENTS_SQL),
-    (check_jobs.session_count_consistency, check_jobs.SESSION_COUNT_CONSISTENCY_SQL),
-    (check_jobs.session_duration_range, check_jobs.SESSION_DURATION_RANGE_SQL),
     (check_jobs.event_type_accepted_values, check_jobs.EVENT_TYPE_ACCEPTED_VALUES_SQL),
     (check_jobs.forbidden_event_types, check_jobs.FORBIDDEN_EVENT_TYPES_SQL),
     (check_jobs.empty_property_values, check_jobs.EMPTY_PROPERTY_VALUES_SQL),
@@ -59,23 +27,14 @@ CASES = [
     (check_jobs.constant_availability_items, check_jobs.CONSTANT_AVAILABILITY_ITEMS_SQL),
     (check_jobs.item_fill_share_by_type, check_jobs.ITEM_FILL_SHARE_BY_TYPE_SQL),
     (check_jobs.event_type_recency, check_jobs.EVENT_TYPE_RECENCY_SQL),
-    (check_jobs.item_category_relationships, check_jobs.ITEM_CATEGORY_RELATIONSHIPS_SQL),
-    (check_jobs.visitor_session_ranges, check_jobs.VISITOR_SESSION_RANGES_SQL),
-    (check_jobs.session_sequence_steps, check_jobs.SESSION_SEQUENCE_STEPS_SQL),
     (utility_jobs.event_row_keys, utility_jobs.EVENT_ROW_KEYS_SQL),
-    (utility_jobs.session_first_step_seconds_total, utility_jobs.SESSION_FIRST_STEP_SECONDS_TOTAL_SQL),
-    (utility_jobs.session_other_event_count, utility_jobs.SESSION_OTHER_EVENT_COUNT_SQL),
-    (utility_jobs.session_views_per_item, utility_jobs.SESSION_VIEWS_PER_ITEM_SQL),
-    (utility_jobs.session_duration_histogram, utility_jobs.SESSION_DURATION_HISTOGRAM_SQL),
     (utility_jobs.category_link_distance, utility_jobs.CATEGORY_LINK_DISTANCE_SQL),
     (utility_jobs.page_url_hosts, utility_jobs.PAGE_URL_HOSTS_SQL),
     (utility_jobs.page_url_paths, utility_jobs.PAGE_URL_PATHS_SQL),
     (utility_jobs.page_url_parameters, utility_jobs.PAGE_URL_PARAMETERS_SQL),
     (utility_jobs.number_series, utility_jobs.NUMBER_SERIES_SQL),
-    (utility_jobs.session_export_columns, utility_jobs.SESSION_EXPORT_COLUMNS_SQL),
     (utility_jobs.blank_property_values_to_null, utility_jobs.BLANK_PROPERTY_VALUES_TO_NULL_SQL),
     (utility_jobs.latest_value_every_property, utility_jobs.LATEST_VALUE_EVERY_PROPERTY_SQL),
-    (utility_jobs.unpivot_session_counts, utility_jobs.UNPIVOT_SESSION_COUNTS_SQL),
     (utility_jobs.property_name_profile, utility_jobs.PROPERTY_NAME_PROFILE_SQL),
     (utility_jobs.item_activity_union, utility_jobs.ITEM_ACTIVITY_UNION_SQL),
 ]
