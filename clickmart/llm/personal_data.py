@@ -11,7 +11,8 @@ personal data too, wherever it stands.
 
 Copies and near copies of one document repeat its words and don't count as
 independent: documents are told apart by the smallest hash of their word
-triples, which near copies mostly share.
+triples, which near copies often share, under each of several hashes.  The one
+that finds the fewest different documents counts.
 
 Null and empty texts have no spans.  Repeated rows each get theirs.
 """
@@ -38,6 +39,8 @@ KINDS = (*IDENTIFIERS, "word")
 NEARBY_WORDS = 10
 #: Independent documents that must have a word beside an identifier.
 LEAST_DOCUMENTS = 3
+#: Turn one hash of a word triple into several.
+ORIGIN_MASKS = (0, 0x5BD1E995, 0x9E3779B9, 0xC2B2AE35, 0x27D4EB2F, 0x85EBCA6B)
 #: Bits of doubt about the identifier that a disclosing word may leave.
 MOST_DOUBT_BITS = 1.0
 #: Up to so many disclosing words go to all executors; more are joined to the texts.
@@ -138,21 +141,24 @@ def disclosing_words(texts: DataFrame, text: str) -> DataFrame:
                 own = value.as_py() or ""
                 if near := [*_nearby(own)]:
                     words = own.split()
-                    origin = min(crc32(" ".join(words[i : i + 3]).encode("utf-8", "replace")) for i in range(max(1, len(words) - 2)))
-                    found += [(identifier, word, origin) for identifier, word in near]
+                    triples = [crc32(" ".join(words[i : i + 3]).encode("utf-8", "replace")) for i in range(max(1, len(words) - 2))]
+                    origins = [min(triple ^ mask for triple in triples) for mask in ORIGIN_MASKS]
+                    found += [(identifier, word, origins) for identifier, word in near]
             columns = [*zip(*found)] or [[], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["identifier", "word", "origin"]
-            )
+            kinds = (pa.string(), pa.string(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["identifier", "word", "origins"])
 
     beside = (
         texts.select(F.col(text).alias("text"))
         .where(F.col("text").rlike("[0-9@]"))
-        .mapInArrow(pairs, "identifier string, word string, origin long")
-        .groupBy("identifier", "word", "origin")
+        .mapInArrow(pairs, "identifier string, word string, origins array<long>")
+        .select("identifier", "word", F.posexplode("origins").alias("hash", "origin"))
+        .groupBy("identifier", "word", "hash", "origin")
         .agg(F.count("*").alias("n"))
+        .groupBy("identifier", "word", "hash")
+        .agg(F.sum("n").alias("together"), (F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("different"))
         .groupBy("identifier", "word")
-        .agg(F.sum("n").alias("together"), (F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("independent"))
+        .agg(F.first("together").alias("together"), F.min("different").alias("independent"))
         .where(F.col("independent") > LEAST_DOCUMENTS - 0.01)
     )
     beside = stored(beside, "identifiers")
