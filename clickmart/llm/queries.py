@@ -22,13 +22,15 @@ SEQUENCE_TOKENS, SEQUENCE_END = 2048, 1
 STORE_END = 2
 TOKEN_LIMIT = 512
 
-URL_RULES = [
-    ("org", "/", "allow"),
-    ("example.org", "/es/", "block"),
-    ("example.org", "/en/1", "block"),
-    ("com", "/fr/", "allow"),
-    ("com", "/de/", "block"),
-]
+URL_RULES = """
+SELECT * FROM VALUES
+  ('org', '/', 'allow'),
+  ('example.org', '/es/', 'block'),
+  ('example.org', '/en/1', 'block'),
+  ('com', '/fr/', 'allow'),
+  ('com', '/de/', 'block')
+AS rules (host, path, verdict)
+"""
 
 
 def tokenizer_file(name: str) -> str:
@@ -72,8 +74,7 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_filter.judge_urls(_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+    return url_filter.judge_urls(_table(spark, folder, "pages"), spark.sql(URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
