@@ -22,15 +22,6 @@ from clickmart.schemas import AVAILABLE_PROPERTY, CATEGORY_PROPERTY
 LATEST_PROPERTY_NAMES = (CATEGORY_PROPERTY, AVAILABLE_PROPERTY)
 
 
-def newest_first_key(time_col: str, value_col: str) -> Column:
-    """Struct whose maximum is the winning snapshot: newest, then null, then greatest text."""
-    return F.struct(
-        F.col(time_col).alias("t"),
-        F.col(value_col).isNull().alias("n"),
-        F.col(value_col).alias("v"),
-    )
-
-
 def latest_rows(
     df: DataFrame, keys: Sequence[str], time_col: str, value_col: str
 ) -> DataFrame:

@@ -308,10 +308,6 @@ def check_fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] =
 # -- ordered checks -----------------------------------------------------------------
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def with_neighbour(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -319,6 +315,7 @@ def with_neighbour(
     carry: Sequence[str],
     direction: str = "prev",
     bucket: Column | None = None,
+    keys_filled: bool = False,
 ) -> DataFrame:
     """Add the previous (or next) row's ``carry`` columns in ``order`` within each partition.
 
@@ -331,7 +328,9 @@ def with_neighbour(
     (partition, bucket), and each bucket's edge row is linked to the
     neighbouring non-empty bucket through a per-bucket summary (one row per
     bucket), so a key holding a large share of the rows is spread over
-    many tasks.
+    many tasks.  With ``keys_filled`` the caller vouches that neither the
+    partition columns nor the bucket hold nulls; the rows then keep their
+    shuffle for the join with that summary.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction is prev or next")
@@ -364,9 +363,9 @@ def with_neighbour(
     wb_order = F.col("_bucket").asc_nulls_last()
     wb = Window.partitionBy(*partition_by).orderBy(wb_order) if partition_by else Window.orderBy(wb_order)
     buckets = buckets.select(*parts, fn(F.col("_edge")).over(wb).alias("_nb"))
-    # Partition and bucket names on the summary side are renamed to join null-safely.
     right = buckets.select(*[F.col(p).alias(f"_r_{p}") for p in parts], "_nb")
-    cond = reduce(lambda a, b: a & b, [rows[p].eqNullSafe(right[f"_r_{p}"]) for p in parts])
+    same = Column.__eq__ if keys_filled else Column.eqNullSafe
+    cond = reduce(lambda a, b: a & b, [same(rows[p], right[f"_r_{p}"]) for p in parts])
     joined = rows.join(right, cond, "left")
     has = F.col(f"_has_{direction}")
     out = joined
@@ -385,6 +384,7 @@ def check_exclusive_ranges(
     gaps: str = "allowed",
     zero_length_range_allowed: bool = False,
     bucket: Column | None = None,
+    keys_filled: bool = False,
 ) -> DataFrame:
     """Rows whose [lower, upper] range overlaps, or gaps wrongly against, the next one.
 
@@ -394,12 +394,13 @@ def check_exclusive_ranges(
     bound compares wrongly with the next lower bound: <= for gaps
     ``allowed``, = for ``not_allowed``, < for ``required``.  The last row
     skips the comparison with a next row.  ``bucket`` (monotone in the lower
-    bound) splits large partitions, see :func:`with_neighbour`.
+    bound) splits large partitions; for it and ``keys_filled`` see
+    :func:`with_neighbour`.
     """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be allowed, not_allowed or required")
     lo, hi = F.col(lower), F.col(upper)
-    with_next = with_neighbour(df, partition_by, [lower, upper], [lower], "next", bucket)
+    with_next = with_neighbour(df, partition_by, [lower, upper], [lower], "next", bucket, keys_filled)
     nxt = F.col(f"_next_{lower}")
     is_last = ~F.col("_has_next")
     inside = (lo <= hi) if zero_length_range_allowed else (lo < hi)
@@ -420,13 +421,14 @@ def check_sequential_values(
     datepart: str | None = None,
     group_by: Sequence[str] = (),
     bucket: Column | None = None,
+    keys_filled: bool = False,
 ) -> DataFrame:
     """Rows whose value is not the previous one plus ``interval`` (of ``datepart``
     for times); the first row of each group passes.  Adds ``previous_<column>``.
-    ``bucket`` (monotone in the column) splits large groups, see
-    :func:`with_neighbour`."""
+    ``bucket`` (monotone in the column) splits large groups; for it and
+    ``keys_filled`` see :func:`with_neighbour`."""
     c = F.col(column)
-    with_prev = with_neighbour(df, group_by, [column], [column], "prev", bucket)
+    with_prev = with_neighbour(df, group_by, [column], [column], "prev", bucket, keys_filled)
     prev_name = f"previous_{column}"
     with_prev = with_prev.withColumnRenamed(f"_prev_{column}", prev_name)
     prev = F.col(prev_name)

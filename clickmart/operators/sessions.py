@@ -66,15 +66,15 @@ def sessionize(
     events: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     slot_ms: int | None = None,
-    with_session_number: bool = False,
 ) -> DataFrame:
     """Assign each staged event its session, position and time since the previous event.
 
     ``events`` has the staged event columns.  Output (one row per input row):
     ``session_id`` (MD5 of ``'<visitor_id>-<session number>'``), the event
-    columns, ``event_sequence_number`` from 1 within the session and
+    columns, ``event_sequence_number`` from 1 within the session,
     ``seconds_since_previous_event`` (null on a session's first event, else
-    the gap rounded half up to whole seconds).
+    the gap rounded half up to whole seconds) and ``session_number`` from 1
+    within the visitor.
 
     ``slot_ms`` bounds how much of one visitor's timeline a single task
     sorts; it defaults to the gap and must not exceed it.
@@ -146,7 +146,7 @@ def sessionize(
         "transaction_id",
         (F.col("_carried_rows") + F.col("_rn")).alias("event_sequence_number"),
         since_previous.alias("seconds_since_previous_event"),
-        *([F.col("_session_number").alias("session_number")] if with_session_number else []),
+        F.col("_session_number").alias("session_number"),
     )
     return out
 
@@ -166,9 +166,10 @@ def session_facts(sessionized: DataFrame) -> DataFrame:
     types use ``min_by``/``max_by`` on the sequence number rather than a
     window and a self-join, and the distinct item count is planned by
     Spark as a two-level aggregation keyed by (session, item), so one very
-    long session is spread over many tasks.
+    long session is spread over many tasks.  Rows are grouped by the visitor
+    and session number; the text key is hashed once per session afterwards.
     """
-    agg = sessionized.groupBy("session_id", "visitor_id").agg(
+    agg = sessionized.groupBy("visitor_id", "session_number").agg(
         F.min("event_timestamp").alias("session_started_at"),
         F.max("event_timestamp").alias("session_ended_at"),
         F.count(F.lit(1)).alias("event_count"),
@@ -184,7 +185,7 @@ def session_facts(sessionized: DataFrame) -> DataFrame:
     )
     start = F.col("session_started_at")
     return agg.select(
-        "session_id",
+        surrogate_key_column([F.col("visitor_id"), F.col("session_number")]).alias("session_id"),
         "visitor_id",
         "session_started_at",
         "session_ended_at",

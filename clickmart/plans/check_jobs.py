@@ -216,6 +216,7 @@ def visitor_session_ranges(spark: SparkSession, folder: str) -> DataFrame:
         gaps="required",
         zero_length_range_allowed=True,
         bucket=bucket,
+        keys_filled=True,
     )
 
 
@@ -223,7 +224,9 @@ def session_sequence_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose sequence number is not the previous one plus one."""
     rows = models(spark, folder).sessionize_events.select("session_id", "event_sequence_number")
     bucket = F.floor(F.col("event_sequence_number") / F.lit(SEQUENCE_BUCKET))
-    out = Q.check_sequential_values(rows, "event_sequence_number", 1, group_by=["session_id"], bucket=bucket)
+    out = Q.check_sequential_values(
+        rows, "event_sequence_number", 1, group_by=["session_id"], bucket=bucket, keys_filled=True
+    )
     return out.select(
         "session_id",
         "event_sequence_number",

@@ -17,9 +17,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.operators import calendar, categories, items, sessions, staging
-from clickmart.plans.enrich import events_enriched
+from clickmart.plans.enrich import described_items, events_enriched
 from clickmart.sources.tables import RawTables, load_raw
 
 CALENDAR_START = "2015-01-01"
@@ -60,11 +61,21 @@ class Models:
     def stage_item_properties(self) -> DataFrame:
         return staging.stage_item_properties(self.raw.item_properties)
 
+    @cached_property
+    def daily_events(self) -> DataFrame:
+        """Staged events with their day: the rows of the event fact, for reports that need nothing of the session."""
+        return self.stage_events.withColumn("event_date", F.date_trunc("day", "event_timestamp"))
+
     # intermediate
     @cached_property
-    def sessionize_events(self) -> DataFrame:
+    def numbered_events(self) -> DataFrame:
+        """The sessionized events together with the session's number within the visitor."""
         return sessions.sessionize(self.stage_events, self.gap_seconds)
 
+    @cached_property
+    def sessionize_events(self) -> DataFrame:
+        return self.numbered_events.select(*sessions.SESSIONIZED_COLUMNS)
+
     @cached_property
     def latest_item_properties(self) -> DataFrame:
         return items.latest_item_properties(self.stage_item_properties)
@@ -88,7 +99,7 @@ class Models:
 
     @cached_property
     def session_facts(self) -> DataFrame:
-        return sessions.session_facts(self.sessionize_events)
+        return sessions.session_facts(self.numbered_events)
 
     @cached_property
     def item_dimension(self) -> DataFrame:
@@ -102,6 +113,10 @@ class Models:
     def date_dimension(self) -> DataFrame:
         return calendar.date_dimension(self.spark, self.calendar_start, self.calendar_end)
 
+    @cached_property
+    def described_items(self) -> DataFrame:
+        return described_items(self.item_dimension, self.category_dimension)
+
     @cached_property
     def events_enriched(self) -> DataFrame:
-        return events_enriched(self.event_facts, self.item_dimension, self.category_dimension)
+        return events_enriched(self.event_facts, self.described_items)

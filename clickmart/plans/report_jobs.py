@@ -15,7 +15,9 @@ from clickmart.operators.reshape import global_row_number, pivot
 from clickmart.operators.sessions import session_facts as build_session_facts
 from clickmart.operators.sessions import sessionize
 from clickmart.plans import metrics as M
+from clickmart.plans.enrich import events_with_past_category, with_item_details
 from clickmart.plans.model_jobs import models
+from clickmart.schemas import ADD_TO_CART, TRANSACTION, VIEW
 
 # -- reference SQL ------------------------------------------------------------------
 
@@ -70,7 +72,7 @@ def daily_session_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def daily_event_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Events, distinct visitors and distinct items per event day."""
     m = models(spark, folder)
-    facts = m.event_facts.withColumn("event_date", F.to_date("event_date"))
+    facts = m.daily_events.withColumn("event_date", F.to_date("event_date"))
     return M.query_metrics({M.EVENTS: facts}, M.EVENT_METRICS, ["event_date"])
 
 
@@ -78,13 +80,21 @@ def overall_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """All twenty metrics over the whole data, one row."""
     m = models(spark, folder)
     return M.query_metrics(
-        {M.EVENTS: m.event_facts, M.SESSIONS: m.session_facts}, M.ALL_METRICS, fill_counts=False
+        {M.EVENTS: m.daily_events, M.SESSIONS: m.session_facts}, M.ALL_METRICS, fill_counts=False
     )
 
 
 def _event_kpis_by(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """Event metrics by columns of the events or their items.
+
+    Events are counted per item and visitor before the join, so that neither a
+    popular item nor a busy visitor is joined row by row.
+    """
     m = models(spark, folder)
-    return M.query_metrics({M.EVENTS: m.events_enriched}, M.EVENT_METRICS, keys)
+    of_event = [k for k in keys if k in m.stage_events.columns]
+    counted = m.stage_events.groupBy("item_id", "visitor_id", *of_event).agg(F.count(F.lit(1)).alias("n"))
+    distinct = [M.METRICS[n].aggregate().alias(n) for n in ("unique_event_visitors", "unique_event_items")]
+    return with_item_details(counted, m.described_items).groupBy(*keys).agg(F.sum("n").alias("total_events"), *distinct)
 
 
 def event_kpis_by_root_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +112,46 @@ def event_kpis_by_availability_and_type(spark: SparkSession, folder: str) -> Dat
     return _event_kpis_by(spark, folder, ["is_available", "event_type"])
 
 
+def item_category_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with the category that its item had at that time.
+
+    Event metrics by that category are published beside it, as the session
+    view ``event_kpis_by_past_category``.
+    """
+    m = models(spark, folder)
+    history = events_with_past_category(m.event_facts, m.stage_item_properties, m.category_hierarchy)
+    M.query_metrics({M.EVENTS: history}, M.EVENT_METRICS, ["category_id"]).createOrReplaceTempView("event_kpis_by_past_category")
+    return history
+
+
+def funnel_step_conversion_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per root category, the shares of viewing sessions that add to cart and that buy.
+
+    A session counts once in every root category that its events touch.  Events
+    are folded to one row per session and item before they meet the items.
+    """
+    m = models(spark, folder)
+    session = ["visitor_id", "session_number"]
+    steps = {"viewed": VIEW, "carted": ADD_TO_CART, "bought": TRANSACTION}
+    per_item = m.numbered_events.groupBy(*session, "item_id").agg(
+        *[F.bool_or(F.col("event_type") == kind).alias(step) for step, kind in steps.items()]
+    )
+    slices = with_item_details(per_item, m.described_items).groupBy(*session, "root_category_id").agg(
+        *[F.bool_or(step).alias(step) for step in steps]
+    )
+    counts = slices.groupBy("root_category_id").agg(
+        F.count_if("viewed").alias("viewing_sessions"),
+        F.count_if(F.col("viewed") & F.col("carted")).alias("cart_sessions"),
+        F.count_if(F.col("viewed") & F.col("bought")).alias("buying_sessions"),
+    )
+    viewing = F.col("viewing_sessions")
+    return counts.select(
+        "*",
+        M.ratio_column(F.col("cart_sessions"), viewing).alias("add_to_cart_rate"),
+        M.ratio_column(F.col("buying_sessions"), viewing).alias("purchase_rate"),
+    )
+
+
 def session_kpis_by_entry_exit(spark: SparkSession, folder: str) -> DataFrame:
     """Session metrics per (first event type, last event type)."""
     m = models(spark, folder)
@@ -152,7 +202,7 @@ def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     names.remove("cart_abandonment_rate")
     names += ["session_conversion_rate", "cart_abandonment_rate"]
     out = M.metrics_by_time(
-        {M.EVENTS: m.event_facts, M.SESSIONS: m.session_facts}, names, "month", "month_start_date"
+        {M.EVENTS: m.daily_events, M.SESSIONS: m.session_facts}, names, "month", "month_start_date"
     )
     return out
 
@@ -162,7 +212,7 @@ def weekly_kpis_filled(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     calendar = m.date_dimension.select(F.col("week_start_date"))
     return M.metrics_by_time(
-        {M.EVENTS: m.event_facts, M.SESSIONS: m.session_facts},
+        {M.EVENTS: m.daily_events, M.SESSIONS: m.session_facts},
         ["total_events", "unique_event_visitors", "total_sessions", "converted_sessions", "session_conversion_rate"],
         "week",
         "week_start_date",
@@ -176,7 +226,7 @@ def daily_cross_fact_kpis(spark: SparkSession, folder: str) -> DataFrame:
     They differ only where a session crosses midnight; the differences sum to 0.
     """
     m = models(spark, folder)
-    ev = m.event_facts.groupBy(F.to_date("event_date").alias("day")).agg(
+    ev = m.daily_events.groupBy(F.to_date("event_date").alias("day")).agg(
         F.count(F.lit(1)).alias("total_events")
     )
     se = m.session_facts.groupBy(F.col("session_date").alias("day")).agg(
@@ -195,13 +245,13 @@ def daily_cross_fact_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visitor_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Per visitor: activity from the event fact beside sessions and purchases from the session fact.
+    """Per visitor: activity from the events beside sessions and purchases from the session fact.
 
     Both sides are aggregated to one row per visitor before the join, so a
     very active visitor is only one row by the time it is joined.
     """
     m = models(spark, folder)
-    ev = m.event_facts.groupBy("visitor_id").agg(
+    ev = m.daily_events.groupBy("visitor_id").agg(
         F.count(F.lit(1)).alias("total_events"), F.count_distinct("item_id").alias("unique_event_items")
     )
     se = m.session_facts.groupBy("visitor_id").agg(
@@ -266,7 +316,7 @@ def daily_event_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def item_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per item: views, cart additions, purchases, all events and distinct visitors."""
     m = models(spark, folder)
-    facts = m.event_facts.filter(F.col("item_id").isNotNull())
+    facts = m.stage_events.filter(F.col("item_id").isNotNull())
     return facts.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(F.col("event_type") == "view").alias("n_view"),

@@ -4,7 +4,7 @@
 and the item properties plus the five marts as tables, overwriting
 everything on every run, so a rerun (also after an interrupted run) gives
 identical contents.  The sessionized events feed both facts; they are
-checkpointed to the shared checkpoint folder once, so the sessionizing
+written to the shared checkpoint folder once, so the sessionizing
 shuffle runs once and both facts see the same numbering.
 
 ``audit_warehouse`` runs the 77 declared not-null and unique checks and
@@ -73,8 +73,7 @@ def build_warehouse(
     configure(spark)
     models = Models(spark, raw, **model_options)
     # Written once: both facts and the view read the same rows.
-    sessionized = materialized(models.sessionize_events, "sessionized")
-    models.__dict__["sessionize_events"] = sessionized
+    models.numbered_events = materialized(models.numbered_events, "sessionized")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     report = []
     for rel in RELATIONS:

@@ -71,6 +71,56 @@ def test_items_and_categories(spark, shop):
     assert check_jobs.unreachable_categories(spark, shop).count() == 1
 
 
+def test_event_metrics_by_category(spark, shop):
+    report = report_jobs.event_kpis_by_root_category(spark, shop)
+    assert rows(report, "root_category_id", "total_events", "unique_event_visitors", "unique_event_items") == [(1, 7, 2, 2), (None, 1, 1, 0)]
+
+
+def test_funnel_by_category(spark, shop):
+    report = report_jobs.funnel_step_conversion_by_category(spark, shop)
+    assert rows(report, *report.columns) == [(1, 3, 2, 1, 2 / 3, 1 / 3), (None, 1, 0, 0, 0.0, 0.0)]
+
+
+def test_category_at_the_time_of_the_event(spark, shop):
+    """Item 10 moves from category 3 to 2, then loses its category; the greater text wins an instant."""
+    moves = [(1 * MINUTE, "1"), (1 * MINUTE, "2"), (3 * MINUTE, None), (90 * MINUTE, "1")]
+    spark.createDataFrame(
+        [(START + after, 10, "categoryid", value) for after, value in moves], "timestamp long, itemid long, property string, value string"
+    ).write.mode("append").parquet(f"{shop}/item_properties_part2.parquet")
+    history = report_jobs.item_category_history(spark, shop)
+    found = history.selectExpr("visitor_id", "unix_millis(event_timestamp) - %d as ms" % START, "item_id", "category_id", "root_category_id",
+                               "unix_millis(category_snapshot_at) - %d as since" % START)
+    assert sorted((tuple(r) for r in found.collect()), key=lambda r: r[:2]) == [
+        (1, 0, 10, 3, 1, 0),
+        (1, MINUTE, 10, 2, 1, MINUTE),
+        (1, 2 * MINUTE, 10, 2, 1, MINUTE),
+        (1, 5 * MINUTE, 10, None, None, 3 * MINUTE),
+        (1, 65 * MINUTE, 20, 1, 1, 0),  # carried over an hour
+        (2, 0, 20, 1, 1, 0),
+        (2, 4 * MINUTE, 20, 1, 1, 0),
+        (2, 5 * MINUTE, None, None, None, None),
+    ]
+    assert rows(spark.table("event_kpis_by_past_category"), "category_id", "total_events")[:2] == [(1, 3), (2, 2)]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_move_the_events_once(spark, shop):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        daily = plan_of(report_jobs.daily_event_kpis(spark, shop))
+        sessionized = plan_of(model_jobs.sessionize_events(spark, shop))
+        enriched = plan_of(model_jobs.events_enriched(spark, shop))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert daily.count("FileScan") == 1
+    assert sessionized.count("_transaction#") and sum("Sort [" in line and "_transaction#" in line for line in sessionized.splitlines()) == 1
+    assert sum("Exchange" in line and "_key#" in line for line in enriched.splitlines()) == 1
+    assert not any("Exchange" in line and "event_id" in line for line in enriched.splitlines())
+
+
 def test_session_report(spark, shop):
     (day,) = [r.asDict() for r in report_jobs.daily_session_kpis(spark, shop).collect()]
     assert day["session_conversion_rate"] == pytest.approx(1 / 3)

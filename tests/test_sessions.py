@@ -40,7 +40,7 @@ def _md5(text):
 @pytest.mark.parametrize("slot_ms", [None, 1000, 7])
 def test_sessionize_edge_cases(spark, slot_ms):
     staged = stage_events(_raw(spark, [r for r, _ in EDGE_EVENTS]))
-    got = sessionize(staged, slot_ms=slot_ms, with_session_number=True).collect()
+    got = sessionize(staged, slot_ms=slot_ms).collect()
     expected = sorted(
         (r[0], BASE + r[1], r[2], r[3], n, seq, secs) for r, (n, seq, secs) in EDGE_EVENTS
     )
@@ -127,7 +127,7 @@ def test_slot_splitting_matches_brute_force(spark, seed):
     expected = _brute_force_sessions(rows, 1_800_000)
     staged = stage_events(spark.createDataFrame(rows, EVENTS_SCHEMA))
     for slot_ms in (None, 60_000, 1):
-        got = sessionize(staged, slot_ms=slot_ms, with_session_number=True).select(
+        got = sessionize(staged, slot_ms=slot_ms).select(
             "visitor_id", "session_number", F.unix_millis("event_timestamp").alias("ms"), "item_id", "event_type",
             "transaction_id", "event_sequence_number",
         ).collect()
