@@ -1,33 +1,39 @@
 """Structured Streaming jobs over arriving raw events.
 
 Events land as files in a folder (Parquet or headed CSV) and are read with
-the fixed raw event schema.  Every job keeps its progress and state in a
-checkpoint folder, so a stopped job resumes where it left off without losing
-or double counting rows; sinks are either Spark's exactly-once file sink or
-``foreachBatch`` writes that are idempotent per batch id.
-
-- :func:`start_session_stream`: sessions with a 30-minute inactivity gap
-  (``session_window``); every row counts unless a lateness bound is set.
-- :func:`start_daily_count_stream`: running rows and distinct visitors per
-  (UTC day, event type).
+the fixed raw event schema.
+
+- :func:`start_session_stream`: sessions with a 30-minute inactivity gap.
+- :func:`start_daily_count_stream`: rows and distinct visitors per (UTC day,
+  event type).
 - :func:`start_event_file_ingest`: append each new CSV file to the raw event
   table exactly once, all or nothing.
+
+The first two keep no state in the stream.  Each batch is reduced to *partial
+results* that can be added up in any order, written to a folder of its own, and
+combined when someone reads the report.  So every row counts however late it
+arrives, a busy visitor is spread over many tasks, and a batch that is run
+again after a stop replaces its own folder.  Every so often a batch adds up all
+partial results before it, so that readers open a limited number of folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.config import configure
+from clickmart.operators.sessions import DEFAULT_GAP_SECONDS
 from clickmart.schemas import ADD_TO_CART, EVENTS_SCHEMA, TRANSACTION, VIEW
 from clickmart.sources.csv import READ_OPTIONS
-from clickmart.sources.publish import publish_table
 
-# Allowed lateness when state must be bounded.  By default no watermark is
-# set: every row counts however late it arrives, and state is kept.
-DEFAULT_LATENESS = None
+GAP_MS = DEFAULT_GAP_SECONDS * 1000
+
+#: Every so many batches, one adds up all partial results so far.
+ROLLUP_EVERY = 100
 
 
 def read_event_stream(
@@ -42,88 +48,109 @@ def read_event_stream(
     return reader.format(fmt).load(landing)
 
 
-# -- sessions -------------------------------------------------------------------------
+# -- partial results ------------------------------------------------------------------
 
 
-def _event_time(events: DataFrame, lateness: str | None) -> DataFrame:
-    ev = events.withColumn("_ts", F.timestamp_millis("timestamp"))
-    return ev.withWatermark("_ts", lateness) if lateness else ev
+def read_partials(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The partial results that together cover every batch (before a given one) once."""
+    parts = spark.read.parquet(path)
+    if before is not None:
+        parts = parts.where(F.col("through") < before)
+    rollup = parts.where("since = 0").agg(F.max("through")).first()[0]
+    return parts.where(F.col("through") >= F.lit(rollup)).drop("since", "through")
 
 
-def session_counts(events: DataFrame, gap: str = "30 minutes", lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
-    """Per visitor session: bounds, all rows and the three funnel step counts.
+def _keep_partials(
+    events: DataFrame,
+    partial: Callable[[DataFrame], DataFrame],
+    add_up: Callable[[DataFrame], DataFrame],
+    path: str,
+    checkpoint: str,
+    rollup_every: int,
+) -> StreamingQuery:
+    """Write each batch's partial results to ``path/since=<first batch>/through=<last batch>``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found, since = partial(batch), batch_id
+        if batch_id and batch_id % rollup_every == 0:
+            found, since = add_up(read_partials(batch.sparkSession, path, batch_id).unionByName(found)), 0
+        found.write.mode("overwrite").parquet(f"{path}/since={since}/through={batch_id}")
+
+    return events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
-    A session window merges a visitor's events while consecutive gaps are at
-    most ``gap``.  The window's own end is the last event plus the gap, so the
-    bounds are taken from the events instead.  With a ``lateness`` rows older
-    than the watermark are dropped; without one every row counts.
+
+# -- sessions -------------------------------------------------------------------------
+
+_COUNTS = ("event_count", "view_count", "add_to_cart_count", "transaction_count")
+
+
+def session_slots(events: DataFrame) -> DataFrame:
+    """Raw events reduced to one row per visitor and half hour: first and last time, and counts.
+
+    A slot is as wide as the inactivity gap, so no session ends within one.
     """
-    ev = _event_time(events, lateness)
-    return ev.groupBy(F.col("visitorid").alias("visitor_id"), F.session_window("_ts", gap).alias("_w")).agg(
-        F.min("_ts").alias("session_started_at"),
-        F.max("_ts").alias("session_ended_at"),
+    kind = F.col("event")
+    return events.groupBy("visitorid", F.floor(F.col("timestamp") / F.lit(GAP_MS)).alias("slot")).agg(
+        F.min("timestamp").alias("first_ms"),
+        F.max("timestamp").alias("last_ms"),
         F.count(F.lit(1)).alias("event_count"),
-        F.count_if(F.col("event") == VIEW).alias("view_count"),
-        F.count_if(F.col("event") == ADD_TO_CART).alias("add_to_cart_count"),
-        F.count_if(F.col("event") == TRANSACTION).alias("transaction_count"),
-    ).drop("_w")
+        F.count_if(kind == VIEW).alias("view_count"),
+        F.count_if(kind == ADD_TO_CART).alias("add_to_cart_count"),
+        F.count_if(kind == TRANSACTION).alias("transaction_count"),
+    )
+
+
+def add_up_slots(slots: DataFrame) -> DataFrame:
+    """One row per visitor and slot, from any number of them."""
+    return slots.groupBy("visitorid", "slot").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *[F.sum(c).alias(c) for c in _COUNTS]
+    )
 
 
 def start_session_stream(
     spark: SparkSession,
     landing: str,
-    target_table: str,
+    partials_path: str,
     checkpoint: str,
-    output_mode: str = "complete",
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
-    lateness: str | None = DEFAULT_LATENESS,
+    rollup_every: int = ROLLUP_EVERY,
 ) -> StreamingQuery:
-    """Sessionize arriving events into ``target_table``.
-
-    ``complete`` (default) keeps every session in state and rewrites the
-    table with all sessions after each batch, so late rows always land in
-    the right session and the table is exact when the stream is drained.
-    ``append`` emits each session once, after the watermark passes it, and
-    drops its state: bounded state for an endless stream, at the price that
-    rows later than ``lateness`` (required then) are dropped and sessions
-    still open at the end of a bounded stream are not emitted.
-    """
+    """Keep the partial results from which :func:`sessions_from_partials` makes the sessions."""
     configure(spark)
-    if output_mode == "append" and not lateness:
-        raise ValueError("append mode needs a lateness to close sessions")
-    sessions = session_counts(read_event_stream(spark, landing, fmt, max_files_per_trigger), lateness=lateness)
+    events = read_event_stream(spark, landing, fmt, max_files_per_trigger)
+    return _keep_partials(events, session_slots, add_up_slots, partials_path, checkpoint, rollup_every)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish_table(batch, target_table)
-
-    if output_mode == "append":
-        return (
-            sessions.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .toTable(target_table)
-        )
-    return (
-        sessions.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .start()
-    )
+
+def sessions_from_partials(spark: SparkSession, partials_path: str) -> DataFrame:
+    """Per visitor session: bounds, all rows and the three funnel step counts.
+
+    A late row can lengthen or join sessions seen before.  A visitor's slots,
+    whose number is bounded by the time span, are put in order; the events are not.
+    """
+    by_visitor = Window.partitionBy("visitorid").orderBy("slot")
+    opens = F.coalesce(F.col("first_ms") - F.lag("last_ms").over(by_visitor) > GAP_MS, F.lit(True))
+    slots = add_up_slots(read_partials(spark, partials_path)).withColumn("opens", opens.cast("long"))
+    numbered = slots.withColumn("session", F.sum("opens").over(by_visitor))
+    return numbered.groupBy(F.col("visitorid").alias("visitor_id"), "session").agg(
+        F.timestamp_millis(F.min("first_ms")).alias("session_started_at"),
+        F.timestamp_millis(F.max("last_ms")).alias("session_ended_at"),
+        *[F.sum(c).alias(c) for c in _COUNTS],
+    ).drop("session")
 
 
 # -- daily counts ------------------------------------------------------------------------
 
 
-def daily_visitor_counts(events: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
-    """Running rows per (UTC day, event type, visitor).
+def daily_visitor_counts(events: DataFrame) -> DataFrame:
+    """Rows per (UTC day, event type, visitor)."""
+    day = F.to_date(F.timestamp_millis("timestamp")).alias("event_date")
+    return events.groupBy(day, "event", "visitorid").agg(F.count(F.lit(1)).alias("rows"))
 
-    With a ``lateness``, days older than the watermark leave the state and
-    later rows for them are dropped; without one, every row counts.
-    """
-    ev = _event_time(events, lateness)
-    return ev.groupBy(F.window("_ts", "1 day").alias("_day"), "event", "visitorid").agg(
-        F.count(F.lit(1)).alias("rows")
-    ).select(F.to_date(F.col("_day.start")).alias("event_date"), "event", "visitorid", "rows")
+
+def add_up_visitor_counts(counts: DataFrame) -> DataFrame:
+    """One row per (day, type, visitor), from any number of them."""
+    return counts.groupBy("event_date", "event", "visitorid").agg(F.sum("rows").alias("rows"))
 
 
 def start_daily_count_stream(
@@ -133,35 +160,19 @@ def start_daily_count_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
-    lateness: str | None = DEFAULT_LATENESS,
+    rollup_every: int = ROLLUP_EVERY,
 ) -> StreamingQuery:
-    """Keep per-(day, type, visitor) running counts; each batch's updated keys are
-    written under ``partials_path/batch_id=<id>``, replacing that batch's folder if a
-    restart re-runs it.  :func:`daily_counts_from_partials` folds them into the report.
-    """
+    """Keep the partial results that :func:`daily_counts_from_partials` adds up."""
     configure(spark)
-    counts = daily_visitor_counts(read_event_stream(spark, landing, fmt, max_files_per_trigger), lateness)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
-
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .start()
-    )
+    events = read_event_stream(spark, landing, fmt, max_files_per_trigger)
+    return _keep_partials(events, daily_visitor_counts, add_up_visitor_counts, partials_path, checkpoint, rollup_every)
 
 
 def daily_counts_from_partials(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Fold the per-batch updates: the newest count of each key wins, then
-    rows are summed and visitors counted per (day, type)."""
-    partials = spark.read.parquet(partials_path)
-    latest = partials.groupBy("event_date", "event", "visitorid").agg(
-        F.max(F.struct("batch_id", "rows")).alias("_w")
-    )
-    return latest.groupBy("event_date", F.col("event").alias("event_type")).agg(
-        F.sum("_w.rows").alias("event_count"), F.count(F.lit(1)).alias("visitor_count")
+    """Rows and distinct visitors per (day, event type)."""
+    counts = add_up_visitor_counts(read_partials(spark, partials_path))
+    return counts.groupBy("event_date", F.col("event").alias("event_type")).agg(
+        F.sum("rows").alias("event_count"), F.count(F.lit(1)).alias("visitor_count")
     )
 
 
