@@ -1,6 +1,6 @@
 """Null-safe arithmetic, histogram buckets and great-circle distances.
 
-Each builder returns a Column; the ``add_*`` wrappers add it to a table.
+Each builder returns a Column.
 """
 
 from __future__ import annotations
@@ -60,21 +60,5 @@ def haversine_distance(lat1, lon1, lat2, lon2, unit: str = "mi") -> Column:
     return miles * F.lit(KM_PER_MILE) if unit == "km" else miles
 
 
-def add_safe_add(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
-    return df.withColumn(out, safe_add(columns))
-
-
-def add_safe_subtract(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
-    return df.withColumn(out, safe_subtract(columns))
-
-
-def add_safe_divide(df: DataFrame, numerator: str, denominator: str, out: str) -> DataFrame:
-    return df.withColumn(out, safe_divide(numerator, denominator))
-
-
 def add_width_bucket(df: DataFrame, column: str, min_value, max_value, num_buckets, out: str) -> DataFrame:
     return df.withColumn(out, width_bucket(column, min_value, max_value, num_buckets))
-
-
-def add_haversine_distance(df: DataFrame, lat1, lon1, lat2, lon2, out: str, unit: str = "mi") -> DataFrame:
-    return df.withColumn(out, haversine_distance(lat1, lon1, lat2, lon2, unit))
