@@ -10,9 +10,10 @@ documents bear it out, the word discloses the identifier and is treated as
 personal data too, wherever it stands.
 
 Copies and near copies of one document repeat its words and don't count as
-independent: documents are told apart by the smallest hash of their word
-triples, which near copies often share, under each of several hashes.  The one
-that finds the fewest different documents counts.
+independent.  They are known by the smallest hashes of their word triples, most
+of which near copies share.  A pair of identifier and word is borne out if, with
+one of its documents and all that are like it set aside, and then another, some
+document is left.  However many copies there are, they can't outweigh the others.
 
 Null and empty texts have no spans.  Repeated rows each get theirs.
 """
@@ -21,8 +22,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Set
+from random import Random
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -39,8 +42,8 @@ KINDS = (*IDENTIFIERS, "word")
 NEARBY_WORDS = 10
 #: Independent documents that must have a word beside an identifier.
 LEAST_DOCUMENTS = 3
-#: Turn one hash of a word triple into several.
-ORIGIN_MASKS = (0, 0x5BD1E995, 0x9E3779B9, 0xC2B2AE35, 0x27D4EB2F, 0x85EBCA6B)
+#: Smallest hashes kept of each document, and how many of them near copies share at least.
+SKETCH_SIZE, LEAST_SHARED = 32, 12
 #: Bits of doubt about the identifier that a disclosing word may leave.
 MOST_DOUBT_BITS = 1.0
 #: Up to so many disclosing words go to all executors; more are joined to the texts.
@@ -60,6 +63,8 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = regex.compile(WORD)
+#: Odd factors that turn one hash of a word triple into several.
+_FACTORS = [np.uint64(Random(i).getrandbits(64) | 1) for i in range(SKETCH_SIZE)]
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -131,6 +136,27 @@ def _nearby(text: str) -> Iterator[tuple[str, str]]:
     yield from pairs
 
 
+def _sketch(text: str) -> list[int]:
+    """The last byte of the smallest hash of the text's word triples, under each of several hashes."""
+    words = text.split()
+    triples = [crc32(" ".join(words[i : i + 3]).encode("utf-8", "replace")) for i in range(max(1, len(words) - 2))]
+    hashes = np.array(triples, np.uint64)
+    return [int((hashes * factor >> np.uint64(32)).min()) % 256 - 128 for factor in _FACTORS]
+
+
+def _borne_out(near: DataFrame) -> DataFrame:
+    """The pairs of ``near`` (identifier, word, sketch) with enough independent documents, and how many documents have them together."""
+    pair = ["identifier", "word"]
+    often = near.groupBy(*pair).agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_DOCUMENTS)
+    often = stored(often, "pairs")
+    left = near.join(often.select(*pair), pair, "left_semi")
+    for _ in range(LEAST_DOCUMENTS - 1):
+        one = left.groupBy(*pair).agg(F.min("sketch").alias("one"))
+        shared = F.size(F.filter(F.zip_with("sketch", "one", lambda a, b: a == b), lambda same: same))
+        left = stored(left.join(one, pair).where(shared < LEAST_SHARED).drop("one"), "others")
+    return often.join(left.select(*pair).distinct(), pair)
+
+
 def disclosing_words(texts: DataFrame, text: str) -> DataFrame:
     """The words (word) that give an identifier away, judged by all texts."""
 
@@ -140,27 +166,18 @@ def disclosing_words(texts: DataFrame, text: str) -> DataFrame:
             for value in batch.column(0):
                 own = value.as_py() or ""
                 if near := [*_nearby(own)]:
-                    words = own.split()
-                    triples = [crc32(" ".join(words[i : i + 3]).encode("utf-8", "replace")) for i in range(max(1, len(words) - 2))]
-                    origins = [min(triple ^ mask for triple in triples) for mask in ORIGIN_MASKS]
-                    found += [(identifier, word, origins) for identifier, word in near]
+                    sketch = _sketch(own)
+                    found += [(identifier, word, sketch) for identifier, word in near]
             columns = [*zip(*found)] or [[], [], []]
-            kinds = (pa.string(), pa.string(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["identifier", "word", "origins"])
+            kinds = (pa.string(), pa.string(), pa.list_(pa.int8()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["identifier", "word", "sketch"])
 
-    beside = (
+    near = (
         texts.select(F.col(text).alias("text"))
         .where(F.col("text").rlike("[0-9@]"))
-        .mapInArrow(pairs, "identifier string, word string, origins array<long>")
-        .select("identifier", "word", F.posexplode("origins").alias("hash", "origin"))
-        .groupBy("identifier", "word", "hash", "origin")
-        .agg(F.count("*").alias("n"))
-        .groupBy("identifier", "word", "hash")
-        .agg(F.sum("n").alias("together"), (F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("different"))
-        .groupBy("identifier", "word")
-        .agg(F.first("together").alias("together"), F.min("different").alias("independent"))
-        .where(F.col("independent") > LEAST_DOCUMENTS - 0.01)
+        .mapInArrow(pairs, "identifier string, word string, sketch array<tinyint>")
     )
+    beside = _borne_out(stored(near, "nearby"))
     beside = stored(beside, "identifiers")
     candidates = beside.select("word").distinct()
     n_candidates = candidates.count()

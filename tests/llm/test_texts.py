@@ -9,7 +9,7 @@ from rows import documents, prose
 
 from clickmart.llm import quality
 from clickmart.llm.main_text import main_text
-from clickmart.llm.personal_data import IDENTIFIERS, identifiers, passes_luhn, personal_data, without
+from clickmart.llm.personal_data import IDENTIFIERS, disclosing_words, identifiers, passes_luhn, personal_data, without
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -64,6 +64,21 @@ def test_words_that_give_an_identifier_away(spark):
     assert {s.kind for r in found.values() for s in r.personal_data} <= {*IDENTIFIERS, "word"}
 
 
+def test_copies_do_not_outweigh_independent_documents(spark):
+    told = "Quillfeather writes as q.feather@example.org"
+    copies = []
+    for i in range(300):  # each with one word of its own
+        words = prose(7, 120).split()
+        words[i % 120] = f"own{i}"
+        copies.append(f"{' '.join(words)} {told} {{}}")
+    one_origin = [text.format("or Thimblewick").replace("q.feather", "t.wick") for text in copies]
+    others = [f"{prose(100 + i, 60)} {told}" for i in range(2)]
+    texts = [*(text.format("") for text in copies), *one_origin, *others]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.word for r in disclosing_words(docs, "text").collect()}
+    assert "quillfeather" in found and "thimblewick" not in found
+
+
 PAGE = """<html><head><title>T</title><script>var x = "<p>no</p>";</script></head><body>
 <div><a href="/">Home</a> <a href="/n">News</a></div><div class="cookie-notice">We use cookies, as everyone does, and ask you to agree.</div>
 {before}<h1>A  headline</h1><p>First &amp; longest paragraph, {words} with a <b>bold</b>&nbsp;word.</p><aside>Aside</aside><p>Short.</p><p>{words}</p>{after}
