@@ -56,7 +56,8 @@ def read_partials(spark: SparkSession, path: str, before: int | None = None) ->
     parts = spark.read.parquet(path)
     if before is not None:
         parts = parts.where(F.col("through") < before)
-    rollup = parts.where("since = 0").agg(F.max("through")).first()[0]
+    # Without rows in it, a rollup can't be told from none; then all later batches count.
+    rollup = parts.where("since = 0").agg(F.coalesce(F.max("through"), F.lit(0))).first()[0]
     return parts.where(F.col("through") >= F.lit(rollup)).drop("since", "through")
 
 

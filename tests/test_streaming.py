@@ -49,6 +49,17 @@ def test_daily_counts_equal_the_batch_result(spark, sf001, halves, scratch_dir):
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
 
 
+@pytest.mark.parametrize("rollup_every", [2, 100])
+def test_first_file_without_rows(spark, scratch_dir, rollup_every):
+    os.mkdir(f"{scratch_dir}/landing")
+    paths = [f"{scratch_dir}/{name}" for name in ("landing", "partials", "progress")]
+    for i, row in enumerate(["", "1433160000000,1,view,10,\n", "1433160000001,2,view,10,\n", "1433160000002,2,view,10,\n"]):
+        with open(f"{scratch_dir}/landing/{i}.csv", "w") as out:
+            out.write("timestamp,visitorid,event,itemid,transactionid\n" + row)
+        drain(jobs.start_daily_count_stream(spark, *paths, fmt="csv", rollup_every=rollup_every))
+    assert [(r.event_count, r.visitor_count) for r in jobs.daily_counts_from_partials(spark, paths[1]).collect()] == [(3, 2)]
+
+
 def test_malformed_file_appends_nothing(spark, scratch_dir):
     os.mkdir(f"{scratch_dir}/landing")
     header = "timestamp,visitorid,event,itemid,transactionid\n"
