@@ -16,6 +16,8 @@ give an empty text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -45,8 +47,25 @@ LEFT_OUT_NAMES = frozenset(
     "footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo promotion recommended related replies reply "
     "responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Names of elements that are left out unless much of the page's text is in them.
+DOUBTFUL_NAMES = frozenset()
 NOT_THE_THING_ITSELF = frozenset(["has", "no", "with", "without"])
 
+#: Elements that needn't be closed: which open ones a new one ends, and what these can't be outside of.
+_ROWS, _CELLS = ("tr", "td", "th"), ("td", "th")
+ENDED_BY_NEXT = {
+    "li": (("li",), ("ul", "ol", "menu", "table")),
+    "dt": (("dt", "dd"), ("dl", "table")),
+    "dd": (("dt", "dd"), ("dl", "table")),
+    "td": (_CELLS, ("tr", "table")),
+    "th": (_CELLS, ("tr", "table")),
+    "tr": (_ROWS, ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ((*_ROWS, "thead", "tbody", "tfoot"), ("table",))),
+}
+NEED_NO_END = frozenset(["html", "body", "p", *ENDED_BY_NEXT])
+#: Block elements that are part of a text; the others are containers of texts.
+TEXT_TAGS = frozenset("address blockquote dl figcaption figure h1 h2 h3 h4 h5 h6 ol pre summary table ul".split()) | NEED_NO_END
+
 #: Quoted values hold no "<" here, so that a quote left open costs no more than the way to the next tag.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^>]*)>", re.DOTALL
@@ -58,49 +77,125 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _IMPRINT = re.compile(r"\s*(?:©|\(c\)|copyright\b|all rights reserved)", re.IGNORECASE)
 
 
+@dataclass(slots=True, eq=False)
+class Part:
+    """An element that is marked as no part of the article, or an article element in one."""
+
+    tag: str
+    outer: Part | None
+    doubtful: bool
+    first: int  # the blocks in it
+    end: int | None = None
+    left_out: bool = False
+    left_out_if_closed: bool = False
+
+
 @dataclass(slots=True)
 class Block:
     tag: str
     in_article: bool
+    container: int
+    part: Part | None
     texts: list[str] = field(default_factory=list)
     linked: int = 0
+    text: str = ""
 
     @property
-    def text(self) -> str:
-        return " ".join("".join(self.texts).split())
+    def unlinked(self) -> int:
+        return max(0, len(self.text) - self.linked)
+
+
+class OpenElements:
+    """The elements that are open at a point of a page, and where each kind was opened last."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, bool, int, Part | None]] = [("", False, 0, None)]  # tag, in an article, container, part
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks = [0]
+        self.never_closed: set[str] = set()
+
+    def innermost(self, *tags: str) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def open(self, tag: str, in_article: bool, container: int, part: Part | None) -> None:
+        self.places[tag].append(len(self.stack))
+        if tag in BLOCK_TAGS:
+            self.blocks.append(len(self.stack))
+        self.stack.append((tag, in_article, container, part))
+
+    def close(self, place: int, n_blocks: int, by_own_tag: bool = False) -> None:
+        """Close the element at a place of the stack and all in it."""
+        while len(self.stack) > place:
+            tag, _, _, part = self.stack.pop()
+            self.places[tag].pop()
+            if self.blocks[-1] == len(self.stack):
+                self.blocks.pop()
+            if part and part.end is None and part is not self.stack[-1][3]:
+                part.end = n_blocks
+            if tag not in NEED_NO_END and not (by_own_tag and len(self.stack) == place):
+                self.never_closed.add(tag)
 
+    def end_before(self, tag: str, n_blocks: int) -> None:
+        """Close what a new element ends without a closing tag."""
+        if tag in BLOCK_TAGS and self.places["p"]:
+            self.close(self.innermost("p"), n_blocks)
+        if tag in ENDED_BY_NEXT:
+            ended, within = ENDED_BY_NEXT[tag]
+            limit = self.innermost(*within)
+            if places := [self.places[t][-1] for t in ended if self.places[t] and self.places[t][-1] > limit]:
+                self.close(min(places), n_blocks)
 
-def is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is marked as no part of the article."""
+    def end(self, tag: str, n_blocks: int) -> None:
+        """Follow a closing tag, unless it closes nothing."""
+        place = self.innermost(tag)
+        if place and (tag in BLOCK_TAGS or place > self.blocks[-1]):
+            self.close(place, n_blocks, by_own_tag=True)
+
+
+def mark_of(tag: str, attributes: str, in_article: bool) -> str:
+    """Whether an element is marked as no part of the article: "sure", "doubtful" or ""."""
     if tag in LEFT_OUT_TAGS or (tag == "header" and not in_article):
-        return True
+        return "sure"
     if not attributes or tag in ARTICLE_TAGS and "comment" not in attributes.lower() or tag in ("html", "body"):
-        return False
+        return ""
     if _HIDDEN.search(attributes):
-        return True
+        return "sure"
+    mark = ""
     for name, *values in _ATTRIBUTE.findall(attributes):
         for value in "".join(values).split():
             parts = [part.lower() for part in _NAME_PARTS.findall(value)]
             if name.lower() == "role":
                 if value.lower() in LEFT_OUT_ROLES:
-                    return True
-            elif not LEFT_OUT_NAMES.isdisjoint(parts) and NOT_THE_THING_ITSELF.isdisjoint(parts):
-                return True
-    return False
+                    return "sure"
+            elif NOT_THE_THING_ITSELF.isdisjoint(parts):
+                if not LEFT_OUT_NAMES.isdisjoint(parts):
+                    return "sure"
+                if not DOUBTFUL_NAMES.isdisjoint(parts):
+                    mark = "doubtful"
+    return mark
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The text blocks of a page, without the elements that are marked as no part of the article."""
-    blocks, current = [], Block("", False)
-    at, articles, links = 0, 0, 0
-    skipped, depth = "", 0  # the element that is left out just now, and how deep its own kind is nested in it
+    """The text blocks of a page, without the elements that are no part of the article."""
+    blocks: list[Block] = []
+    parts: list[Part] = []
+    elements = OpenElements()
+    current = Block("", False, 0, None)
+    at, links, containers = 0, 0, 0
 
     def add(text: str) -> None:
-        if text and not skipped:
+        if text:
             text = unescape(text) if "&" in text else text
             current.texts.append(text)
             current.linked += len(text) * bool(links)
 
+    def next_block(tag: str) -> None:
+        nonlocal current
+        current.text = " ".join("".join(current.texts).split())
+        if current.text:
+            blocks.append(current)
+        current = Block(tag, *elements.stack[-1][1:])
+
     last = html.rfind(">") + 1  # a tag that begins behind it was broken off
     while tag := _TAG.search(html, at, last):
         add(html[at : tag.start()])
@@ -113,38 +208,80 @@ def blocks_of(html: str) -> list[Block]:
                 end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
             continue
-        if skipped:
-            if name in ARTICLE_TAGS and not closing and skipped not in ARTICLE_TAGS and "comment" not in tag[3].lower():
-                skipped = ""  # the element was never closed
-            elif name != skipped:
-                continue
-            else:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-                continue
-        if name in BLOCK_TAGS:
-            if current.texts:
-                blocks.append(current)
-            if name in ARTICLE_TAGS:
-                articles = max(0, articles + (-1 if closing else 1))
-            current, links = Block("" if closing else name, articles > 0), 0
+        is_block = name in BLOCK_TAGS
+        if is_block:
+            next_block("")
+            links = 0
         elif name == "br":
             add(" ")
         elif name == "a":
             links = 0 if closing else 1
-        if not closing and name not in VOID_TAGS and is_left_out(name, tag[3], articles > (name in ARTICLE_TAGS)):
-            skipped, depth = name, 1
-            articles -= name in ARTICLE_TAGS
+        if name in VOID_TAGS:
+            continue
+        if closing:
+            if elements.places[name]:
+                next_block(current.tag)
+                elements.end(name, len(blocks))
+                current = Block("" if is_block else current.tag, *elements.stack[-1][1:])
+            continue
+        elements.end_before(name, len(blocks))
+        _, in_article, container, part = elements.stack[-1]
+        mark = mark_of(name, tag[3], in_article)
+        if mark or part and name in ARTICLE_TAGS:
+            next_block(current.tag)
+            part = Part(name if mark else "", part, mark == "doubtful", len(blocks))
+            parts.append(part)
+        elif not is_block and not elements.places[name]:
+            continue  # only elements that are left out need their end found
+        if is_block and name not in TEXT_TAGS:
+            containers += 1
+            container = containers
+        elements.open(name, in_article or name in ARTICLE_TAGS, container, part)
+        if is_block or mark:
+            current = Block(name if is_block else current.tag, *elements.stack[-1][1:])
     rest = html[at:]
     cut = _BROKEN_OFF.search(rest)
     add(rest[: cut.start()] if cut else rest)
-    return [block for block in [*blocks, current] if block.texts and block.text]
+    next_block("")
+    elements.close(1, len(blocks))
+    leave_out(parts, blocks, elements.never_closed)
+    return [block for block in blocks if not (block.part and block.part.left_out)]
+
+
+def leave_out(parts: list[Part], blocks: list[Block], never_closed: set[str]) -> None:
+    """Decide which of the marked elements are left out; outer ones come first."""
+    if not parts:
+        return
+    for part in parts:
+        outer = part.outer
+        part.left_out = bool(outer and outer.left_out) or bool(part.tag) and not part.doubtful
+    lengths = [0 if block.part and block.part.left_out else block.unlinked for block in blocks]
+    sums = window_sums(lengths)
+    most = max(sums, default=0)
+    much = max(1, min(SURGE, most), most / 2)
+    peaks = [i for i, total in enumerate(sums) if total >= much]
+
+    def holds_much(first: int, end: int) -> bool:
+        if end - first <= WINDOW:
+            return sum(lengths[first:end]) >= much
+        i = bisect_left(peaks, first)
+        return i < len(peaks) and peaks[i] <= end - WINDOW
+
+    for part in parts:
+        outer = part.outer
+        own = bool(part.tag) and not (part.doubtful and holds_much(part.first, part.end))
+        part.left_out_if_closed = bool(outer and outer.left_out_if_closed) or own and part.tag not in never_closed
+        # An article in an element that was never closed isn't part of it.
+        part.left_out = own or bool(outer and (outer.left_out if part.tag else outer.left_out_if_closed))
+
+
+def window_sums(lengths: list[int]) -> list[int]:
+    return [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
 
 
 def stretches(lengths: list[int]) -> list[tuple[int, int]]:
     """Runs of blocks from a surge of the windowed sums to their next dive, as (first, end)."""
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
+    sums = window_sums(lengths)
     surge, found, begin = min(SURGE, max(sums, default=0)), [], None
     for i, total in enumerate([*sums, 0]):
         if total and begin is None:
@@ -160,19 +297,18 @@ def stretches(lengths: list[int]) -> list[tuple[int, int]]:
 def main_text(html: str | None) -> str:
     """The article of a page as text, one line for each block."""
     blocks = blocks_of(html or "")
-    marked = any(block.in_article for block in blocks)
-    lengths = [
-        len(block.text) if block.in_article else 0 if marked else max(0, len(block.text) - block.linked) for block in blocks
-    ]
-    kept: list[Block] = []
-    for first, end in stretches(lengths):
-        own = blocks[first:end]
-        if not marked:
+    marked = [len(block.text) if block.in_article else 0 for block in blocks]
+    if any(marked):
+        kept = [block for first, end in stretches(marked) for block in blocks[first:end] if block.in_article]
+    else:
+        kept = []
+        for first, end in stretches([block.unlinked for block in blocks]):
+            own = blocks[first:end]
             headings = [i for i, block in enumerate(own[:HEADING_WITHIN]) if block.tag == "h1"]
             own = own[headings[0] :] if headings else own
             while own and _IMPRINT.match(own[-1].text):
                 own.pop()
-        kept += [block for block in own if block.in_article or not marked]
+            kept += own
     return "\n".join(block.text for block in kept)
 
 

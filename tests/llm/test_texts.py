@@ -92,6 +92,14 @@ def test_article_of_a_page():
     assert main_text(PAGE.format(before="<div id=content>", after="</div>", words=words)) == expected
 
 
+def test_elements_without_closing_tags():
+    words, more = " ".join(["word"] * 40), " ".join(["more"] * 40)
+    assert main_text(f'<ul><li class="menu-item">Home<li class="menu-item">News</ul><p>{words}') == words
+    assert main_text(f'<p class="cookie-notice">Text<p>{words}') == words
+    table = f'<table><tr><td class="ad">Buy<td>{more}<tr class="ad"><td>Buy</table>'
+    assert main_text(f"<article><p>{words}{table}<dl><dt class=ad>x<dd>{words}</dl></article>") == f"{words}\n{more}\n{words}"
+
+
 def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p></p>", "<script>only", "plain &lt;text&gt;")] == ["", "", "", "", "plain <text>"]
     assert main_text('<div class="ad">never closed<article><p>Text</p></article>') == "Text"
