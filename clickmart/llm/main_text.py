@@ -8,6 +8,8 @@ window.  Where the sum surges, the article begins; where it dives to nothing,
 the article ends; the text between is kept.  Link texts outside an article
 element count as no text, so that lists of links don't look like prose.
 
+An article element is the article only if the page's main text is in it.
+
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by line breaks.  Null, empty and textless pages
 give an empty text.
@@ -298,7 +300,8 @@ def main_text(html: str | None) -> str:
     """The article of a page as text, one line for each block."""
     blocks = blocks_of(html or "")
     marked = [len(block.text) if block.in_article else 0 for block in blocks]
-    if any(marked):
+    others = [0 if block.in_article else block.unlinked for block in blocks]
+    if any(marked) and max(window_sums(marked)) >= max(window_sums(others)):
         kept = [block for first, end in stretches(marked) for block in blocks[first:end] if block.in_article]
     else:
         kept = []

@@ -100,6 +100,13 @@ def test_elements_without_closing_tags():
     assert main_text(f"<article><p>{words}{table}<dl><dt class=ad>x<dd>{words}</dl></article>") == f"{words}\n{more}\n{words}"
 
 
+def test_teasers_in_article_elements():
+    words = " ".join(["word"] * 40)
+    text = f'<div class="post-content"><p>{words}</p><p>{words}</p></div>'
+    assert main_text(f'{text}<aside><article class="card"><p>Teaser</p></article></aside>') == f"{words}\n{words}"
+    assert main_text(f'{text}<article class="card"><p>Teaser</p></article>').startswith(f"{words}\n{words}")
+
+
 def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p></p>", "<script>only", "plain &lt;text&gt;")] == ["", "", "", "", "plain <text>"]
     assert main_text('<div class="ad">never closed<article><p>Text</p></article>') == "Text"
