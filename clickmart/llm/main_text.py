@@ -6,7 +6,8 @@ the article go with it.  What is left is a list of blocks (paragraphs,
 headings, list items and so on).  Their lengths are summed over a sliding
 window.  Where the sum surges, the article begins; where it dives to nothing,
 the article ends; the text between is kept.  Link texts outside an article
-element count as no text, so that lists of links don't look like prose.
+element count as no text, so that lists of links don't look like prose.  What
+else stands in the same container as the article's text belongs to it, links too.
 
 An article element is the article only if the page's main text is in it.
 
@@ -296,6 +297,31 @@ def stretches(lengths: list[int]) -> list[tuple[int, int]]:
     return found
 
 
+def with_surroundings(blocks: list[Block], lengths: list[int]) -> list[Block]:
+    """The stretches of text, and what else stands in their containers."""
+    found = stretches(lengths)
+    inside = {i for first, end in found for i in range(first, end)}
+    containers = {blocks[i].container for i in inside if lengths[i]}
+    # Outside all containers (0) there are menus, too: lists of links there stay out.
+    belongs = lambda b: b.container in containers and (b.container > 0 or b.unlinked > 0 or b.tag not in ("li", ""))
+    starts = {first for first, _ in found}
+    kept: list[Block] = []
+    run: list[int] = []
+    for i in range(len(blocks) + 1):
+        if i < len(blocks) and (i in inside or belongs(blocks[i])):
+            run.append(i)
+            continue
+        if run:
+            begin = next((k for k, place in enumerate(run) if place in starts), 0)
+            headings = [k for k, place in enumerate(run[: begin + HEADING_WITHIN]) if blocks[place].tag == "h1"]
+            own = [blocks[place] for place in (run[headings[0] :] if headings else run)]
+            while own and _IMPRINT.match(own[-1].text):
+                own.pop()
+            kept += own
+            run = []
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as text, one line for each block."""
     blocks = blocks_of(html or "")
@@ -304,14 +330,7 @@ def main_text(html: str | None) -> str:
     if any(marked) and max(window_sums(marked)) >= max(window_sums(others)):
         kept = [block for first, end in stretches(marked) for block in blocks[first:end] if block.in_article]
     else:
-        kept = []
-        for first, end in stretches([block.unlinked for block in blocks]):
-            own = blocks[first:end]
-            headings = [i for i, block in enumerate(own[:HEADING_WITHIN]) if block.tag == "h1"]
-            own = own[headings[0] :] if headings else own
-            while own and _IMPRINT.match(own[-1].text):
-                own.pop()
-            kept += own
+        kept = with_surroundings(blocks, [block.unlinked for block in blocks])
     return "\n".join(block.text for block in kept)
 
 

@@ -107,6 +107,13 @@ def test_teasers_in_article_elements():
     assert main_text(f'{text}<article class="card"><p>Teaser</p></article>').startswith(f"{words}\n{words}")
 
 
+def test_links_that_belong_to_the_text():
+    words, link = " ".join(["word"] * 40), '<a href="/x">Link</a>'
+    assert main_text(f"<h1>{link}</h1><p>{words}</p><p>{link}</p>") == f"Link\n{words}\nLink"
+    listed = f"<ul>{f'<li>{link}</li>' * 4}</ul>"
+    assert main_text(f"{listed}<div><p>{words}</p>{listed}<p>The end.</p></div>{listed}") == "\n".join([words, *["Link"] * 4, "The end."])
+
+
 def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p></p>", "<script>only", "plain &lt;text&gt;")] == ["", "", "", "", "plain <text>"]
     assert main_text('<div class="ad">never closed<article><p>Text</p></article>') == "Text"
