@@ -9,7 +9,9 @@ the article ends; the text between is kept.  Link texts outside an article
 element count as no text, so that lists of links don't look like prose.  What
 else stands in the same container as the article's text belongs to it, links too.
 
-An article element is the article only if the page's main text is in it.
+Marks aren't trusted blindly.  Class names that can mean anything ("related",
+"notice") leave out only elements without much text, and article elements are
+the article only if the page's main text is in them.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by line breaks.  Null, empty and textless pages
@@ -46,12 +48,14 @@ RAW_TAGS = frozenset("script style title textarea noscript template iframe svg c
 LEFT_OUT_TAGS = frozenset("nav footer aside form menu dialog button".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 LEFT_OUT_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo promotion recommended related replies reply "
-    "responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "footer gdpr menu nav navbar navigation replies reply".split()
 )
 #: Names of elements that are left out unless much of the page's text is in them.
-DOUBTFUL_NAMES = frozenset()
+DOUBTFUL_NAMES = frozenset(
+    "banner modal newsletter notice notices popup promo promotion recommended related responses share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar".split()
+)
 NOT_THE_THING_ITSELF = frozenset(["has", "no", "with", "without"])
 
 #: Elements that needn't be closed: which open ones a new one ends, and what these can't be outside of.
@@ -261,7 +265,7 @@ def leave_out(parts: list[Part], blocks: list[Block], never_closed: set[str]) ->
     lengths = [0 if block.part and block.part.left_out else block.unlinked for block in blocks]
     sums = window_sums(lengths)
     most = max(sums, default=0)
-    much = max(1, min(SURGE, most), most / 2)
+    much = max(1, min(SURGE, most), most / WINDOW)  # one block like the article's is enough
     peaks = [i for i, total in enumerate(sums) if total >= much]
 
     def holds_much(first: int, end: int) -> bool:

@@ -114,6 +114,13 @@ def test_links_that_belong_to_the_text():
     assert main_text(f"{listed}<div><p>{words}</p>{listed}<p>The end.</p></div>{listed}") == "\n".join([words, *["Link"] * 4, "The end."])
 
 
+def test_doubtful_names_leave_out_only_what_is_short():
+    words = " ".join(["word"] * 40)
+    assert main_text(f'<div class="elementor-widget-container"><p>{words}</p></div>') == words
+    page = f'<article><p>{words}</p><section class="related-work"><p>{words}</p></section><div class="social">Share this</div></article>'
+    assert main_text(page) == f"{words}\n{words}"
+
+
 def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p></p>", "<script>only", "plain &lt;text&gt;")] == ["", "", "", "", "plain <text>"]
     assert main_text('<div class="ad">never closed<article><p>Text</p></article>') == "Text"
