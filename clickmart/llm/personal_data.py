@@ -7,7 +7,8 @@ a word says about an identifier: of all documents with the word, the share
 that have it beside that identifier.  Once this share leaves at most one bit of
 doubt about which identifier is meant, and at least three independent
 documents bear it out, the word discloses the identifier and is treated as
-personal data too, wherever it stands.
+personal data too, wherever it stands.  Any run of letters or digits can be such
+a word: short names and the digits of a customer's code as well.
 
 Copies and near copies of one document repeat its words and don't count as
 independent.  They are known by the smallest hashes of their word triples, most
@@ -38,7 +39,7 @@ from clickmart.llm.storage import row_key, stored
 IDENTIFIERS = ("email", "ip", "card", "phone")
 KINDS = (*IDENTIFIERS, "word")
 
-#: Words on each side of an identifier that are looked at.
+#: Words of four letters or more on each side of an identifier up to which all words are looked at.
 NEARBY_WORDS = 10
 #: Independent documents that must have a word beside an identifier.
 LEAST_DOCUMENTS = 3
@@ -52,7 +53,9 @@ MOST_BROADCAST_WORDS = 100_000
 SPANS = T.ArrayType(
     T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 )
-WORD = r"\p{L}{4,}"
+_LONG = r"(?:\p{L}\p{M}*+){3}\p{L}"
+#: Four letters or more, or what else there is of letters and digits; for Java's and Python's regular expressions.
+WORD = rf"{_LONG}[\p{{L}}\p{{M}}]*+|(?:(?!{_LONG})[\p{{L}}\p{{M}}\p{{Nd}}])++"
 
 Span = tuple[int, int, int]  # start, place of its kind in KINDS, end
 
@@ -63,6 +66,7 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = regex.compile(WORD)
+_LONG_WORD = regex.compile(_LONG)
 #: Odd factors that turn one hash of a word triple into several.
 _FACTORS = [np.uint64(Random(i).getrandbits(64) | 1) for i in range(SKETCH_SIZE)]
 
@@ -124,6 +128,16 @@ def words_among(text: str, words: Set[str], taken: list[Span]) -> list[Span]:
     return [(a, len(IDENTIFIERS), b) for a, b in found if not any(start < b and a < end for start, _, end in taken)]
 
 
+def _up_to_long_words(words: list[str]) -> list[str]:
+    """The first words, up to the last of NEARBY_WORDS long ones."""
+    n_long = 0
+    for i, word in enumerate(words):
+        n_long += bool(_LONG_WORD.match(word))
+        if n_long == NEARBY_WORDS:
+            return words[: i + 1]
+    return words
+
+
 def _nearby(text: str) -> Iterator[tuple[str, str]]:
     """(identifier, word beside it), each pair once."""
     spans = identifiers(text)
@@ -131,7 +145,7 @@ def _nearby(text: str) -> Iterator[tuple[str, str]]:
     for start, kind, end in spans:
         name = text[start:end].lower() if kind < 2 else "".join(filter(str.isdigit, text[start:end]))
         before, after = text[max(0, start - 40 * NEARBY_WORDS) : start], text[end : end + 40 * NEARBY_WORDS]
-        beside = _WORD.findall(before)[-NEARBY_WORDS:] + _WORD.findall(after)[:NEARBY_WORDS]
+        beside = _up_to_long_words(_WORD.findall(before)[::-1]) + _up_to_long_words(_WORD.findall(after))
         pairs.update((f"{KINDS[kind]}:{name}", word.lower()) for word in beside)
     yield from pairs
 

@@ -79,6 +79,15 @@ def test_copies_do_not_outweigh_independent_documents(spark):
     assert "quillfeather" in found and "thimblewick" not in found
 
 
+def test_short_names_and_codes_give_an_identifier_away(spark):
+    told = [(i, f"{prose(i, 60)} Kim, 金秀賢, K-48213: kim.k@example.org") for i in range(1, 6)]
+    long = "x" * 50_000 + " " + "7" * 50_000
+    docs = spark.createDataFrame([*told, (50, "Ask Kim (金秀賢) about K-48213."), (51, long)], "doc_id long, text string")
+    found = {r.doc_id: r.clean for r in personal_data(docs).select("doc_id", without(F.col("text"), F.col("personal_data")).alias("clean")).collect()}
+    assert re.fullmatch(r"Ask \[WORD\] \(\[WORD\]\) about (K|\[WORD\])-\[WORD\]\.", found[50])
+    assert found[51] == long
+
+
 PAGE = """<html><head><title>T</title><script>var x = "<p>no</p>";</script></head><body>
 <div><a href="/">Home</a> <a href="/n">News</a></div><div class="cookie-notice">We use cookies, as everyone does, and ask you to agree.</div>
 {before}<h1>A  headline</h1><p>First &amp; longest paragraph, {words} with a <b>bold</b>&nbsp;word.</p><aside>Aside</aside><p>Short.</p><p>{words}</p>{after}
