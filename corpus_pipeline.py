@@ -4,7 +4,8 @@
 2. Of each group of near duplicates, one document stays.
 3. Personal data is replaced by its kind in square brackets.
 4. Sources are mixed to their weights: documents of small, heavy sources are
-   repeated, and some of large, light ones left out.
+   repeated, and some of large, light ones left out.  They are stored in the
+   order of the mix, so that each sequence gets its share of the sources.
 5. The texts are tokenized and packed into sequences.
 
 Every stage but the last returns the columns that it was given.  Each result is
@@ -48,13 +49,17 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, to the nearest whole number."""
+    """Each document as often as the mix takes it, to the nearest whole number, in the order of the mix."""
     key = F.xxhash64("doc_id", "text")
-    taken = mixing.words_taken(mixing.mix_sources(docs.select(key.alias("doc_id"), "text", "source"), MIX_WEIGHTS, MIX_PERCENT))
+    mix = mixing.mix_sources(docs.select(key.alias("doc_id"), "text", "source"), MIX_WEIGHTS, MIX_PERCENT)
+    begins = F.when((F.col("first") == 0) & (F.col("words") > 0), F.col("slot"))
+    rows = mix.where("size > 0").groupBy("source", "part", "row", "doc_id", "size").agg(F.sum("words").alias("taken"), F.collect_list(begins).alias("slots"))
     times = F.round(F.sum("taken") / F.sum("size")).cast("int")
-    copies = taken.where("size > 0").groupBy(F.col("doc_id").alias("key")).agg(times.alias("times")).where("times > 0")
-    repeated = _with_key(docs, key).join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return repeated.select("doc.*")
+    copies = rows.groupBy(F.col("doc_id").alias("key")).agg(times.alias("times"), F.array_sort(F.flatten(F.collect_list("slots"))).alias("slots"))
+    slot = F.coalesce(F.get("slots", F.col("copy")), F.array_max("slots"))
+    copies = copies.where("times > 0").select("key", "slots", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy"))
+    repeated = _with_key(docs, key).join(copies.select("key", slot.alias("slot")), "key")
+    return repeated.repartitionByRange("slot").sortWithinPartitions("slot", "key").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

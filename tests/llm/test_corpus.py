@@ -84,6 +84,15 @@ def test_nearest_vectors_are_found(spark):
     assert nearest(spark.createDataFrame(odd[:2], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
 
 
+def test_mixed_sources_are_spread_evenly(spark, scratch_dir):
+    rows = [(i, prose(i, 100), "abc"[i // 200], "x") for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = [r.source for r in corpus_pipeline.mix_to_weights(spark, docs, scratch_dir).collect()]
+    whole, quarter = Counter(mixed), Counter(mixed[: len(mixed) // 4])
+    assert set(whole) == {*"abc"} and sum(whole.values()) == pytest.approx(900, abs=3)
+    assert all(quarter[s] == pytest.approx(whole[s] / 4, abs=25) for s in whole)
+
+
 def test_pipeline_stages(spark, scratch_dir):
     docs = documents(spark).withColumn("lang", F.lit("en")).withColumn("n_chars", F.length("text").cast("long"))
     seen = []
