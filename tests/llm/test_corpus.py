@@ -91,6 +91,7 @@ def test_mixed_sources_are_spread_evenly(spark, scratch_dir):
     whole, quarter = Counter(mixed), Counter(mixed[: len(mixed) // 4])
     assert set(whole) == {*"abc"} and sum(whole.values()) == pytest.approx(900, abs=3)
     assert all(quarter[s] == pytest.approx(whole[s] / 4, abs=25) for s in whole)
+    assert sum(a != b for a, b in zip(mixed, mixed[1:])) < 100  # a slot has about ten documents of one source
 
 
 def test_pipeline_stages(spark, scratch_dir):
