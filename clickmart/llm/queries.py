@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickmart.config import scratch_path
 from clickmart.llm import main_text as pages_text
-from clickmart.llm import mixing, near_dedup, packing, personal_data, quality, token_counts, token_store, url_filter, vector_search
+from clickmart.llm import mixing, near_dedup, packing, personal_data, quality, token_counts, token_store, url_filter, vector_groups, vector_search
 
 #: Sources take these weights in turn and share this part of all words.
 MIX_WEIGHTS, MIX_PERCENT = (3, 1, 2), 150
@@ -103,3 +103,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     counts = token_counts.token_counts(docs, "text", tokenizer_file("byte_bpe_50k.json"))
     return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*", (F.col("counts.n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's near duplicates of the same label: how many there are, and their group."""
+    return vector_groups.near_duplicate_vectors(_table(spark, folder, "embeddings"))
