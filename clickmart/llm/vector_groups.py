@@ -9,7 +9,7 @@ that share one are compared, by their exact cosine.
    rotation a vector is halved, and each pair of one short code word per half
    makes a direction.  Sorting a vector's products with the short words lists
    all directions that it exceeds without trying the others.  The number of
-   directions grows with the table, so that caps keep their size.
+   directions grows with the vectors of a label, so that caps keep their size.
 3. **Join.** Vectors meet in the filters that they passed.  A cap that holds very
    many is cut into blocks, and each two blocks are compared by one task.
 4. **Check.** A pair counts in the first filter that both passed.  A task returns
@@ -45,7 +45,7 @@ CAP_VECTORS, BLOCK_VECTORS = 1_000, 2_000
 PAIRS_AT_ONCE = 50_000
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=16)
 def _code(dimensions: int, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The short code words of both halves, already rotated: two matrices of (dimensions, words)."""
     random = np.random.default_rng([dimensions, words])
@@ -86,17 +86,17 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
 
 
-def _with_filters(nodes: DataFrame, words: int) -> DataFrame:
-    """``nodes`` with the filters that each vector passes."""
+def _with_filters(nodes: DataFrame) -> DataFrame:
+    """``nodes`` with the filters that each vector passes, out of the square of its ``words``."""
 
     def list_filters(batches):
         for batch in batches:
             vectors, passed = batch.column("embedding"), np.empty(len(batch), object)
-            lengths = vectors.value_lengths().to_numpy()
-            for length in np.unique(lengths):
-                own = np.flatnonzero(lengths == length)
+            kinds, kind = np.unique(np.stack([vectors.value_lengths().to_numpy(), batch.column("words").to_numpy()]), axis=1, return_inverse=True)
+            for i, (_, words) in enumerate(kinds.T):
+                own = np.flatnonzero(kind == i)
                 for places in np.array_split(own, 1 + len(own) // 1000):
-                    passed[places] = np.array([*passed_filters(_unit(_matrix(vectors.take(pa.array(places)))), words), None], object)[:-1]
+                    passed[places] = np.array([*passed_filters(_unit(_matrix(vectors.take(pa.array(places)))), int(words)), None], object)[:-1]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(passed, pa.list_(pa.int64()))], [*batch.schema.names, "filters"])
 
     return nodes.mapInArrow(list_filters, nodes.withColumn("filters", F.lit(None).cast("array<long>")).schema)
@@ -150,8 +150,10 @@ def _compared(key: tuple, cap: pa.Table) -> pa.Table:
 
 def _links(nodes: DataFrame, block_vectors: int) -> DataFrame:
     """node, root (a node of the same group) and links, from each two blocks of each cap."""
-    words = max(2, round((nodes.count() * PASSED / CAP_VECTORS) ** 0.5))
-    passed = stored(_with_filters(nodes, words), "passed-filters")
+    # A power of two of short words for each half, so that few codes serve all labels.
+    filters = F.count("*") * PASSED / CAP_VECTORS
+    words = nodes.groupBy("label").agg(F.greatest(F.lit(2), F.pow(F.lit(2), F.round(F.log2(filters) / 2))).cast("int").alias("words"))
+    passed = stored(_with_filters(nodes.join(words, "label")), "passed-filters").drop("words")
     cap = ["label", "filter"]
     sizes = passed.select("label", F.explode("filters").alias("filter")).groupBy(cap).agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / block_vectors).cast("int")
