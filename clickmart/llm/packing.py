@@ -147,9 +147,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = 204
             for batch in batches:
                 for start in range(0, len(batch), 200):
                     part = batch.slice(start, 200)
-                    texts = [text or "" for text in part.column(1).to_pylist()]
-                    for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode_all(texts)):
-                        yield doc_id, ids + end
+                    for doc_id, text in zip(*(column.to_pylist() for column in part.columns)):
+                        yield doc_id, encoder.encode(text or "") + end
+            encoder.forget()
 
         rows, held = [], 0
         for number, sequence in enumerate(pack_pieces(documents(), room, seed=task)):

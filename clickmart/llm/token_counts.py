@@ -68,7 +68,7 @@ def token_counts(texts: DataFrame, text: str, tokenizer: str) -> Column:
             own = [value or "" for value in values[start : start + 500].to_pylist()]
             cut = [TextEncoder.cut(text) for text in own]
             n_bytes += [len(text.encode("utf-8", "surrogatepass")) for text in own]
-            n_tokens += misses.lengths(cut, frequent)
+            n_tokens += [misses.length(parts, frequent) for parts in cut]
         return pa.StructArray.from_arrays([pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())], ["n_bytes", "n_tokens"])
 
     return counted(F.col(text))

@@ -95,14 +95,15 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, p
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.slice(start, 200)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                for doc_id, own in zip(part.column(0).to_pylist(), encoder.encode_all(texts)):
+                for doc_id, text in zip(*(column.to_pylist() for column in part.columns[:2])):
+                    own = encoder.encode(text or "")
                     doc_ids.append(doc_id)
                     ids.append(own + end)
                     held += len(own) // 4 + 1
                     if held >= SEGMENT_IDS:
                         yield segment()
                         doc_ids, ids, held, number = [], [], 0, number + 1
+        encoder.forget()
         if doc_ids:
             yield segment()
 

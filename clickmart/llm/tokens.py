@@ -9,13 +9,10 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable
 from functools import lru_cache
 
-import numpy as np
-
-#: Parts kept by a worker; when they are reached, it starts afresh.
-CACHED_PARTS = 800_000
+#: Parts kept by a worker, at most; when they are reached, it starts afresh.  Longer ones are never kept.
+CACHED_PARTS = 400_000
 LONGEST_CACHED_PART = 80
 
 _ADJACENT_SPACES = re.compile(r"\s\s")
@@ -27,6 +24,52 @@ _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
+class _Parts(dict):
+    """The ids of parts as bytes; those not known yet are encoded when asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.tokenize = tokenizer.model.tokenize
+        added = "".join(t.content for t in tokenizer.get_added_tokens_decoder().values())
+        #: Marks that can be cut off from a letter before them: no part of an added token.
+        self.marks = "".join(set('.,;:!?&%$#*"') - set(added))
+        before = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]
+        self.space = before[: before.index("a")]
+        self.lower = self.library("A") == self.library("a")
+        self.direct = True  # single words may go straight to the model, if that gives the same ids
+
+    def __missing__(self, part: str) -> bytes:
+        stem = part.rstrip(self.marks)
+        if len(stem) != len(part) and self._ends_in_letter(stem):
+            ids = self[stem] + self[part[len(stem) :]]
+        else:
+            ids = self._encoded(part)
+        if len(part) <= LONGEST_CACHED_PART:
+            self[part] = ids
+        return ids
+
+    def _ends_in_letter(self, stem: str) -> bool:
+        """Whether a stem does so once it is normalized, too: some letters become one with a mark behind it."""
+        last = stem[-1:]
+        if last >= "\u0100" and self.tokenizer.normalizer:
+            last = self.tokenizer.normalizer.normalize_str(last)[-1:]
+        return last.isalpha()
+
+    def _encoded(self, part: str) -> bytes:
+        word = part[1:] if part[:1] == " " else part
+        if not (self.direct and word.isalpha() and (word.isascii() or max(word) < "\u0100")):
+            return self.library(part)
+        # Neither normalizing nor splitting changes such a word but for case.
+        word = word.lower() if self.lower else word
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array("I", [token.id for token in self.tokenize(self.space + word if part[0] == " " else word)]).tobytes()
+
+    def library(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file of the tokenizers library.
 
@@ -37,95 +80,38 @@ class TextEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        added = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
-        #: Marks that can be cut off from a letter before them: no part of an added token.
-        self._marks = "".join(set('.,;:!?&%$#*"') - set("".join(added)))
-        self._parts: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {}
-        before = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]
-        self._space = before[: before.index("a")]
-        self._lower = self._library(["A"]) == self._library(["a"])
-        self._direct = True  # single words may go straight to the model, if that gives the same ids
-        self._direct = self.encode(_WORDS_PROBE) == self._library([_WORDS_PROBE])[0]
-        self._parts, self._stems = {}, {}
-        if any(" " in t for t in added) or self.encode(_PROBE) != self._library([_PROBE])[0]:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._parts = _Parts(tokenizer)
+        self._parts.direct = self.encode(_WORDS_PROBE) == self._parts.library(_WORDS_PROBE)
+        self.forget()
+        spaced = any(" " in t.content for t in tokenizer.get_added_tokens_decoder().values())
+        if spaced or self.encode(_PROBE) != self._parts.library(_PROBE):
             raise ValueError(f"{path} merges tokens across spaces, so texts can't be cut there")
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return next(self.encode_all([text]))
-
-    def encode_all(self, texts: list[str]) -> Iterable[bytes]:
-        """The ids of each text in turn."""
-        cut = [self.cut(text) for text in texts]
-        new = self._know(set().union(*cut))
-        for own in cut:
-            yield b"".join(map(self._parts.__getitem__, own))
-        self._forget_long(new)
-
-    def lengths(self, cut: list[list[str]], known: dict[str, int]) -> list[int]:
-        """The number of ids of each text, given as its parts; ``known`` has those of some parts."""
-        new = self._know(set().union(*cut).difference(known))
-        parts = self._parts
-        own = [sum([known[part] if part in known else len(parts[part]) // 4 for part in text]) for text in cut]
-        self._forget_long(new)
-        return own
-
-    def _know(self, needed: set[str]) -> set[str]:
-        """Have all needed parts encoded; returns those that were new."""
-        new = needed.difference(self._parts)
-        if len(self._parts) + len(new) > CACHED_PARTS:
-            self._parts, new = {}, needed
-        self._add(new)
-        return new
-
-    def _forget_long(self, new: set[str]) -> None:
-        for part in [part for part in new if len(part) > LONGEST_CACHED_PART]:
-            self._stems.pop(part.rstrip(self._marks), None)
-            self._stems.pop(part, None)
-            del self._parts[part]
+        if len(self._parts) > CACHED_PARTS:
+            self.forget()
+        return b"".join(map(self._parts.__getitem__, self.cut(text)))
+
+    def length(self, parts: list[str], known: dict[str, int]) -> int:
+        """The number of ids of a text, given as its parts; ``known`` has those of some parts."""
+        if len(self._parts) > CACHED_PARTS:
+            self.forget()
+        return sum([known[part] if part in known else len(self._parts[part]) // 4 for part in parts])
+
+    def forget(self) -> None:
+        """Free the memory of all parts."""
+        self._parts.clear()
 
     @staticmethod
     def cut(text: str) -> list[str]:
-        """Parts that can be encoded on their own; all but the first begin with their space."""
-        if _ADJACENT_SPACES.search(text) or text[:1].isspace() or text[-1:].isspace():
+        """Parts that can be encoded on their own: words begin with their space, and line breaks stand alone."""
+        if "\0" in text or _ADJACENT_SPACES.search(text) or text[:1].isspace() or text[-1:].isspace():
             return _SAFE_CUT.split(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _SAFE_CUT.split(text)
-
-    def _add(self, new: set[str]) -> None:
-        """Encode new parts: stems, which parts share, apart from the marks behind them."""
-        if len(self._stems) > CACHED_PARTS:
-            self._stems = {}
-        stems, parts, marks = self._stems, self._parts, self._marks
-        bare = [stem if (stem := part.rstrip(marks))[-1:].isalpha() else part for part in new]
-        self._encode(set(bare).difference(stems))
-        ends = {part: part[len(stem) :] for part, stem in zip(new, bare) if stem != part}
-        self._encode(set(ends.values()).difference(stems))
-        parts.update(zip(new, map(stems.__getitem__, bare)))
-        for part, end in ends.items():
-            parts[part] += stems[end]
-
-    def _encode(self, missing: set[str]) -> None:
-        stems, tokenize, space, lower = self._stems, self.tokenizer.model.tokenize, self._space, self._lower
-        others = []
-        for stem in missing:
-            word = stem[1:] if stem[:1] == " " else stem
-            if self._direct and word.isalpha() and max(word) < "\u0100":  # neither normalizing nor splitting changes it but for case
-                word = word.lower() if lower else word
-                if not word.isascii():
-                    word = word.encode().decode("latin-1").translate(_BYTE_CHARS)
-                found = tokenize(space + word if stem[0] == " " else word)
-                stems[stem] = array("I", [token.id for token in found]).tobytes()
-            else:
-                others.append(stem)
-        stems.update(zip(others, self._library(others)))
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
 @lru_cache(maxsize=2)
