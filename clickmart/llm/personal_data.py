@@ -16,13 +16,15 @@ of which near copies share.  A pair of identifier and word is borne out if, with
 one of its documents and all that are like it set aside, and then another, some
 document is left.  However many copies there are, they can't outweigh the others.
 
-Null and empty texts have no spans.  Repeated rows each get theirs.
+Null and empty texts have no spans.  Repeated rows each get theirs.  An empty
+table stays empty.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Set
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Set
 from random import Random
 from zlib import crc32
 
@@ -39,8 +41,8 @@ from clickmart.llm.storage import row_key, stored
 IDENTIFIERS = ("email", "ip", "card", "phone")
 KINDS = (*IDENTIFIERS, "word")
 
-#: Words of four letters or more on each side of an identifier up to which all words are looked at.
-NEARBY_WORDS = 10
+#: The words on each side of an identifier that may be about it: up to so many of four letters or more, and so many in all.
+NEARBY_LONG_WORDS, NEARBY_WORDS = 10, 60
 #: Independent documents that must have a word beside an identifier.
 LEAST_DOCUMENTS = 3
 #: Smallest hashes kept of each document, and how many of them near copies share at least.
@@ -91,7 +93,7 @@ def ip_addresses(text: str) -> Iterator[tuple[int, int]]:
         for i in range(0, len(parts) - 3, 4):
             four = parts[i : i + 4]
             end = at + sum(map(len, four)) + 3
-            if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in four):
+            if all(len(value := part.lstrip("0")) < 4 and int(value or 0) < 256 for part in four):
                 yield at, end
             at = end + 1
 
@@ -128,25 +130,28 @@ def words_among(text: str, words: Set[str], taken: list[Span]) -> list[Span]:
     return [(a, len(IDENTIFIERS), b) for a, b in found if not any(start < b and a < end for start, _, end in taken)]
 
 
-def _up_to_long_words(words: list[str]) -> list[str]:
-    """The first words, up to the last of NEARBY_WORDS long ones."""
+def _up_to_long_words(words: Iterable[str]) -> Iterator[str]:
+    """The first words, up to the last of NEARBY_LONG_WORDS long ones."""
     n_long = 0
-    for i, word in enumerate(words):
+    for word in words:
+        yield word
         n_long += bool(_LONG_WORD.match(word))
-        if n_long == NEARBY_WORDS:
-            return words[: i + 1]
-    return words
+        if n_long == NEARBY_LONG_WORDS:
+            return
 
 
 def _nearby(text: str) -> Iterator[tuple[str, str]]:
     """(identifier, word beside it), each pair once."""
-    spans = identifiers(text)
     pairs = set()
+    if spans := identifiers(text):
+        words = [*_WORD.finditer(text)]
+        starts = [word.start() for word in words]
     for start, kind, end in spans:
         name = text[start:end].lower() if kind < 2 else "".join(filter(str.isdigit, text[start:end]))
-        before, after = text[max(0, start - 40 * NEARBY_WORDS) : start], text[end : end + 40 * NEARBY_WORDS]
-        beside = _up_to_long_words(_WORD.findall(before)[::-1]) + _up_to_long_words(_WORD.findall(after))
-        pairs.update((f"{KINDS[kind]}:{name}", word.lower()) for word in beside)
+        first, last = bisect_left(starts, start), bisect_left(starts, end)
+        before = (word[0] for word in reversed(words[max(0, first - NEARBY_WORDS) : first]) if word.end() <= start)
+        after = (word[0] for word in words[last : last + NEARBY_WORDS])
+        pairs.update((f"{KINDS[kind]}:{name}", word.lower()) for side in (before, after) for word in _up_to_long_words(side))
     yield from pairs
 
 
@@ -175,9 +180,9 @@ def disclosing_words(texts: DataFrame, text: str) -> DataFrame:
     """The words (word) that give an identifier away, judged by all texts."""
 
     def pairs(batches):
-        for batch in batches:
+        for part in (batch.slice(start, 1000) for batch in batches for start in range(0, len(batch), 1000)):
             found = []
-            for value in batch.column(0):
+            for value in part.column(0):
                 own = value.as_py() or ""
                 if near := [*_nearby(own)]:
                     sketch = _sketch(own)
@@ -230,7 +235,11 @@ def _spans(words: Set[str] | None):
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text and any other columns) with a last column of spans: kind, start and end in code points."""
+    """``docs`` (doc_id, text and any other columns) with a last column of spans: kind, start and end in code points.
+
+    That column is called personal_data; one that is already called so gives way to it.
+    """
+    docs = docs.drop("personal_data")
     words = disclosing_words(docs, "text")
     if words.count() <= MOST_BROADCAST_WORDS:
         return docs.select("*", _spans(frozenset(r.word for r in words.collect()))(F.col("text")).alias("personal_data"))

@@ -134,3 +134,20 @@ def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p></p>", "<script>only", "plain &lt;text&gt;")] == ["", "", "", "", "plain <text>"]
     assert main_text('<div class="ad">never closed<article><p>Text</p></article>') == "Text"
     assert main_text('<a "' * 20_000) == ""
+
+
+def test_odd_input_of_personal_data(spark):
+    zeros = "0" * 5000
+    rows = [(1, f"from {zeros}.{zeros}.0.{zeros}9 on", "mine"), (2, None, None), (3, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, personal_data string")
+    found = {r.doc_id: [tuple(span) for span in r.personal_data] for r in personal_data(docs).collect()}
+    assert found == {1: [("ip", 5, 5 + 15_005)], 2: [], 3: []}
+    assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_words_count_as_near_however_long_they_are(spark):
+    # Addresses and names are made up for this test.
+    filler = ["b" * 300, "c" * 300]
+    texts = [f"Quillon {' '.join(w + str(i) for w in filler)} q@example.org {i}" for i in range(5)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert all(("word", 0, 7) in map(tuple, r.personal_data) for r in personal_data(docs).collect())
