@@ -43,9 +43,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced and n_chars brought up to date."""
-    found = personal_data.personal_data(docs)
+    found = personal_data.personal_data(docs.select("doc_id", "text", F.struct("*").alias("doc")))
     clean = found.withColumn("text", personal_data.without(F.col("text"), F.col("personal_data")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*(new.get(name, F.col("doc").getField(name)).alias(name) for name in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
