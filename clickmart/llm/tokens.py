@@ -12,7 +12,7 @@ from array import array
 from functools import lru_cache
 
 #: Parts kept by a worker, at most; when they are reached, it starts afresh.  Longer ones are never kept.
-CACHED_PARTS = 400_000
+CACHED_PARTS = 200_000
 LONGEST_CACHED_PART = 80
 
 _ADJACENT_SPACES = re.compile(r"\s\s")
