@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.plans.dimensions import left_join_many
 from clickmart.schemas import CATEGORY_PROPERTY
 
 CATEGORY_DETAILS = ("root_category_id", "category_depth", "category_path", "category_label", "root_category_label")
@@ -31,11 +32,7 @@ def described_items(item_dimension: DataFrame, category_dimension: DataFrame) ->
 
 def with_item_details(events: DataFrame, items: DataFrame) -> DataFrame:
     """Add the columns of ``items`` to rows that carry an ``item_id``; all rows stay."""
-    others = [c for c in events.columns if c != "item_id"]
-    keyed = events.withColumn("_key", F.coalesce("item_id", F.xxhash64(*others)))
-    right = items.withColumnRenamed("item_id", "_item")
-    same_item = (F.col("_key") == F.col("_item")) & F.col("item_id").isNotNull()
-    return keyed.join(right, same_item, "left").drop("_key", "_item")
+    return left_join_many(events, items, "item_id")
 
 
 def events_enriched(event_facts: DataFrame, items: DataFrame) -> DataFrame:

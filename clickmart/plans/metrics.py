@@ -10,20 +10,20 @@ never added up from finer grains.
 Event metrics read ``event_facts`` (optionally enriched with the item and
 category dimensions); session metrics read ``session_facts``.  The two facts
 share only the visitor and time, so a query mixing them aggregates each fact
-on its own and joins the results on the shared grouping columns.
+on its own and joins the results on the shared grouping columns.  Dimensions
+that a fact lacks are found and joined by :mod:`clickmart.plans.dimensions`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EVENTS = "events"
-SESSIONS = "sessions"
+from clickmart.plans.dimensions import EVENTS, SESSIONS, reachable_dimensions, with_dimensions
 
 
 @dataclass(frozen=True)
@@ -171,17 +171,32 @@ def aggregate_fact(
     return grouped.select(*[F.col(k) for k in key_names], *out)
 
 
+def _side_by_side(parts: Sequence[DataFrame], metric_names: Sequence[str], group_by: Sequence[str]) -> DataFrame:
+    """The metrics of several facts in one row per group.
+
+    Each group occurs at most once per fact, so ``max`` picks that fact's value.
+    Grouping treats null keys as equal, which a plain join would not.
+    """
+    if len(parts) == 1:
+        return parts[0]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    folded = [F.max(n).alias(n) for n in metric_names]
+    return stacked.groupBy(*group_by).agg(*folded) if group_by else stacked.agg(*folded)
+
+
 def query_metrics(
     facts: dict[str, DataFrame],
     metric_names: Sequence[str],
     group_by: Sequence[str] = (),
     where: dict[str, Column | str] | None = None,
     fill_counts: bool = True,
+    dimensions: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Evaluate any mix of metrics, grouped by columns both facts expose.
+    """Evaluate any mix of metrics, grouped by columns both facts can reach.
 
-    ``facts`` maps ``"events"``/``"sessions"`` to the fact DataFrames, already
-    carrying the grouping columns under the same names.  Each fact is
+    ``facts`` maps ``"events"``/``"sessions"`` to the fact DataFrames.  Grouping
+    columns that a fact lacks are joined from ``dimensions``, which maps
+    ``"item_dimension"`` and ``"category_dimension"`` to theirs.  Each fact is
     aggregated on its own; with both present the results are joined with a
     null-safe full outer join on the grouping columns.  A group that one
     fact lacks gets 0 for that fact's counts (``fill_counts``) and null for
@@ -196,24 +211,44 @@ def query_metrics(
     for fact_name, names in by_fact.items():
         if fact_name not in facts:
             raise KeyError(f"metrics {names} need the {fact_name} fact")
-        missing = [g for g in group_by if g not in facts[fact_name].columns]
+        fact = facts[fact_name]
+        if dimensions:
+            fact = with_dimensions(fact_name, fact, group_by, dimensions)
+        missing = [g for g in group_by if g not in fact.columns]
         if missing:
             raise ValueError(f"{fact_name} metrics cannot be grouped by {missing}")
-        parts.append(aggregate_fact(facts[fact_name], names, group_by, where.get(fact_name)))
-    if len(parts) == 1:
-        result = parts[0]
-    else:
-        # Stack the per-fact aggregates and fold them per group: each group
-        # occurs at most once per fact, so ``max`` picks that fact's value.
-        # Grouping treats null keys as equal, which a plain join would not.
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        folded = [F.max(n).alias(n) for n in metric_names]
-        result = stacked.groupBy(*group_by).agg(*folded) if group_by else stacked.agg(*folded)
+        parts.append(aggregate_fact(fact, names, group_by, where.get(fact_name)))
+    result = _side_by_side(parts, metric_names, group_by)
     if fill_counts and len(parts) > 1:
         result = fill_missing_counts(result)
     return result.select(*group_by, *metric_names)
 
 
+def metrics_by_every_dimension(facts: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """All metrics by each value of every dimension that they can reach.
+
+    One row per dimension_name and dimension_value, as text; facts without a
+    value have a row with a null value.  Metrics of a fact that can't reach the
+    dimension are null.
+
+    Events are counted per visitor, item, day and type first.  Their dimensions
+    are then joined once, and each count goes to all of its dimensions at once,
+    so that neither the events nor the joins are repeated per dimension.
+    """
+    keys = ["dimension_name", "dimension_value"]
+
+    def by_dimension(fact: str, rows: DataFrame) -> DataFrame:
+        names = reachable_dimensions(fact)
+        values = [F.struct(F.lit(n).alias(keys[0]), F.col(n).cast("string").alias(keys[1])) for n in names]
+        return with_dimensions(fact, rows, names, dimensions).withColumn("_of", F.explode(F.array(*values))).select("*", "_of.*")
+
+    counted = facts[EVENTS].groupBy("visitor_id", "item_id", F.to_date("event_date").alias("event_date"), "event_type").agg(F.count(F.lit(1)).alias("n"))
+    distinct = [METRICS[n].aggregate().alias(n) for n in ("unique_event_visitors", "unique_event_items")]
+    events = by_dimension(EVENTS, counted).groupBy(*keys).agg(F.sum("n").alias("total_events"), *distinct)
+    sessions = aggregate_fact(by_dimension(SESSIONS, facts[SESSIONS]), SESSION_METRICS, keys)
+    return _side_by_side([events, sessions], ALL_METRICS, keys).select(*keys, *ALL_METRICS)
+
+
 def fill_missing_counts(df: DataFrame) -> DataFrame:
     """Read a missing simple metric as 0; ratios stay null."""
     return df.select(

@@ -84,6 +84,13 @@ def overall_kpis(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def metrics_by_every_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Every metric by every dimension and shared entity that it can reach."""
+    m = models(spark, folder)
+    tables = {"item_dimension": m.item_dimension, "category_dimension": m.category_dimension}
+    return M.metrics_by_every_dimension({M.EVENTS: m.daily_events, M.SESSIONS: m.session_facts}, tables)
+
+
 def _event_kpis_by(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """Event metrics by columns of the events or their items.
 

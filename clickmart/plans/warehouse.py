@@ -66,7 +66,8 @@ def build_warehouse(
     tables are written to ``<namespace>.<relation>`` with overwrite.  Table
     row counts are observed while writing, view row counts by counting the
     view.  With ``audit`` the declared checks run after the build and their
-    report is published as the session view ``warehouse_audit``; with
+    report is published as the session view ``warehouse_audit``, whose column
+    ``build_failed`` is true if any of them failed; with
     ``fail_on_audit`` as well, the build then raises :class:`AuditFailed`
     (after every check ran) if any check failed.
     """
@@ -89,7 +90,8 @@ def build_warehouse(
     if audit or fail_on_audit:
         checks = audit_warehouse(published_relations(spark, namespace))
         results = checks.collect()  # one row per declared check
-        spark.createDataFrame(results, checks.schema).createOrReplaceTempView("warehouse_audit")
+        marked = spark.createDataFrame(results, checks.schema).withColumn("build_failed", F.lit(any(r["failures"] for r in results)))
+        marked.createOrReplaceTempView("warehouse_audit")
         failed = [r.asDict() for r in results if r["failures"]]
         if fail_on_audit and failed:
             raise AuditFailed(failed)

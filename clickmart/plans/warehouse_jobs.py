@@ -10,19 +10,25 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.config import configure
+from clickmart.config import configure, materialized
 from clickmart.plans import warehouse as W
 from clickmart.plans.incremental import initial_load, upsert_latest
+from clickmart.plans.repair import repaired_events
+from clickmart.schemas import EVENTS_SCHEMA
 from clickmart.sources import ingest
+from clickmart.sources.publish import publish_table
 from clickmart.sources.tables import (
     CATEGORY_TREE_TABLE,
     EVENTS_TABLE,
     PROPERTY_PART_TABLES,
     load_raw,
+    read_events,
     read_item_property_part,
     read_table,
 )
 
+REPAIRED_TABLE = f"{W.WAREHOUSE_NAMESPACE}.repaired_events"
+QUARANTINE_TABLE = f"{W.WAREHOUSE_NAMESPACE}.quarantined_events"
 INCREMENTAL_TABLE = f"{W.WAREHOUSE_NAMESPACE}.latest_item_properties_incremental"
 
 
@@ -41,6 +47,16 @@ def validate_raw_contracts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repair_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend event types and merge repeated rows; clean and quarantined rows each go to a table of their own, too."""
+    repaired = materialized(repaired_events(read_events(configure(spark), folder)), "repaired")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{W.WAREHOUSE_NAMESPACE}`")
+    columns = EVENTS_SCHEMA.fieldNames()
+    publish_table(repaired.where("not quarantined").select(*columns), REPAIRED_TABLE)
+    publish_table(repaired.where("quarantined").select(*columns), QUARANTINE_TABLE)
+    return repaired
+
+
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all relations from the raw tables, audit them, and report each
     relation's layer, materialization and rows.  The audit report is left in

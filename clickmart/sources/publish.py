@@ -21,7 +21,8 @@ def publish_table(df: DataFrame, table: str) -> None:
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     location = f"{root}/_versions/{name}/{uuid.uuid4().hex}"
     df.write.parquet(location)
-    if spark.catalog.tableExists(name) and spark.table(name).schema == df.schema:
+    # Stored columns can always be null, so only names and types tell whether the table can stay.
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
