@@ -4,14 +4,17 @@ Markup is stripped first: scripts, styles, menus, forms, adverts, notices,
 comments and other elements that HTML or their class names mark as no part of
 the article go with it.  What is left is a list of blocks (paragraphs,
 headings, list items and so on).  Their lengths are summed over a sliding
-window.  Where the sum surges, the article begins; where it dives to nothing,
-the article ends; the text between is kept.  Link texts outside an article
-element count as no text, so that lists of links don't look like prose.  What
-else stands in the same container as the article's text belongs to it, links too.
-
-Marks aren't trusted blindly.  Class names that can mean anything ("related",
-"notice") leave out only elements without much text, and article elements are
-the article only if the page's main text is in them.
+window.  Where the sum surges, the article begins; where it dives to next to
+nothing, the article ends; the text between is kept.  Link texts outside an
+article element count as no text, so that lists of links don't look like prose.
+What else stands in the same container as the article's text belongs to it,
+links too.
+
+Marks are hints that the distribution can overrule.  Class names that can mean
+anything ("related", "notice") leave out only elements without much text.  A form
+or an element with a telling name that holds all text of the page is a wrapper,
+not what it is called.  Article elements are the article only if the page's main
+text is in them.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by line breaks.  Null, empty and textless pages
@@ -34,6 +37,8 @@ from pyspark.sql import types as T
 #: Blocks in the sliding window, and the characters in it that make a surge.
 WINDOW = 3
 SURGE = 150
+#: Fewer characters in the window are a dive, unless an article element goes on.
+DIVE = 30
 #: Headings among so many first blocks of a stretch begin the article.
 HEADING_WITHIN = 5
 
@@ -45,7 +50,7 @@ ARTICLE_TAGS = frozenset(["article", "main"])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never parsed as markup or never shown.
 RAW_TAGS = frozenset("script style title textarea noscript template iframe svg canvas object select".split())
-LEFT_OUT_TAGS = frozenset("nav footer aside form menu dialog button".split())
+LEFT_OUT_TAGS = frozenset("nav footer aside menu dialog button".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -70,6 +75,7 @@ ENDED_BY_NEXT = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ((*_ROWS, "thead", "tbody", "tfoot"), ("table",))),
 }
 NEED_NO_END = frozenset(["html", "body", "p", *ENDED_BY_NEXT])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Block elements that are part of a text; the others are containers of texts.
 TEXT_TAGS = frozenset("address blockquote dl figcaption figure h1 h2 h3 h4 h5 h6 ol pre summary table ul".split()) | NEED_NO_END
 
@@ -81,6 +87,9 @@ _BROKEN_OFF = re.compile(r"<[a-zA-Z/!?]")
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"\shidden(?=[\s/=]|$)", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: A number of no character, and zeros that don't count.
+_NO_CHARACTER = re.compile(r"&#(?:0*[1-9][0-9]{7,}|[xX]0*[1-9a-fA-F][0-9a-fA-F]{6,});?")
+_ZEROS = re.compile(r"(?<=&#)0{9,}(?=[0-9])")
 _IMPRINT = re.compile(r"\s*(?:©|\(c\)|copyright\b|all rights reserved)", re.IGNORECASE)
 
 
@@ -90,12 +99,16 @@ class Part:
 
     tag: str
     outer: Part | None
-    doubtful: bool
+    mark: str
     first: int  # the blocks in it
     end: int | None = None
     left_out: bool = False
     left_out_if_closed: bool = False
 
+    @property
+    def doubtful(self) -> bool:
+        return self.mark == "doubtful"
+
 
 @dataclass(slots=True)
 class Block:
@@ -160,14 +173,16 @@ class OpenElements:
 
 
 def mark_of(tag: str, attributes: str, in_article: bool) -> str:
-    """Whether an element is marked as no part of the article: "sure", "doubtful" or ""."""
+    """How an element is marked as no part of the article: "sure", "named", "doubtful" or ""."""
     if tag in LEFT_OUT_TAGS or (tag == "header" and not in_article):
         return "sure"
+    if not attributes and tag == "form":
+        return "named"
     if not attributes or tag in ARTICLE_TAGS and "comment" not in attributes.lower() or tag in ("html", "body"):
         return ""
     if _HIDDEN.search(attributes):
         return "sure"
-    mark = ""
+    mark = "named" if tag == "form" else ""
     for name, *values in _ATTRIBUTE.findall(attributes):
         for value in "".join(values).split():
             parts = [part.lower() for part in _NAME_PARTS.findall(value)]
@@ -176,8 +191,8 @@ def mark_of(tag: str, attributes: str, in_article: bool) -> str:
                     return "sure"
             elif NOT_THE_THING_ITSELF.isdisjoint(parts):
                 if not LEFT_OUT_NAMES.isdisjoint(parts):
-                    return "sure"
-                if not DOUBTFUL_NAMES.isdisjoint(parts):
+                    mark = "named"
+                elif not mark and not DOUBTFUL_NAMES.isdisjoint(parts):
                     mark = "doubtful"
     return mark
 
@@ -192,7 +207,8 @@ def blocks_of(html: str) -> list[Block]:
 
     def add(text: str) -> None:
         if text:
-            text = unescape(text) if "&" in text else text
+            if "&" in text:
+                text = unescape(_NO_CHARACTER.sub("\ufffd", _ZEROS.sub("", text)))
             current.texts.append(text)
             current.linked += len(text) * bool(links)
 
@@ -236,7 +252,7 @@ def blocks_of(html: str) -> list[Block]:
         mark = mark_of(name, tag[3], in_article)
         if mark or part and name in ARTICLE_TAGS:
             next_block(current.tag)
-            part = Part(name if mark else "", part, mark == "doubtful", len(blocks))
+            part = Part(name if mark else "", part, mark, len(blocks))
             parts.append(part)
         elif not is_block and not elements.places[name]:
             continue  # only elements that are left out need their end found
@@ -255,10 +271,27 @@ def blocks_of(html: str) -> list[Block]:
     return [block for block in blocks if not (block.part and block.part.left_out)]
 
 
+def open_wrappers(parts: list[Part], blocks: list[Block]) -> None:
+    """Unmark the elements that are marked by their names only, but hold all text of the page."""
+    opened = True
+    while opened:
+        opened, outermost = False, {}
+        for part in parts:  # outer ones come first
+            outermost[part] = part.outer and outermost[part.outer] or (part if part.tag and not part.doubtful else None)
+        held: dict[Part | None, int] = defaultdict(int)
+        for block in blocks:
+            held[block.part and outermost[block.part]] += block.unlinked
+        if held.pop(None, 0) < DIVE:
+            for part, length in held.items():
+                if part.mark == "named" and length >= SURGE:
+                    part.tag, opened = "", True
+
+
 def leave_out(parts: list[Part], blocks: list[Block], never_closed: set[str]) -> None:
     """Decide which of the marked elements are left out; outer ones come first."""
     if not parts:
         return
+    open_wrappers(parts, blocks)
     for part in parts:
         outer = part.outer
         part.left_out = bool(outer and outer.left_out) or bool(part.tag) and not part.doubtful
@@ -286,16 +319,16 @@ def window_sums(lengths: list[int]) -> list[int]:
     return [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
 
 
-def stretches(lengths: list[int]) -> list[tuple[int, int]]:
+def stretches(lengths: list[int], dive: int = 1) -> list[tuple[int, int]]:
     """Runs of blocks from a surge of the windowed sums to their next dive, as (first, end)."""
     sums = window_sums(lengths)
     surge, found, begin = min(SURGE, max(sums, default=0)), [], None
     for i, total in enumerate([*sums, 0]):
-        if total and begin is None:
+        if total >= dive and begin is None:
             begin = i
-        elif not total and begin is not None:
+        elif total < dive and begin is not None:
             if max(sums[begin:i]) >= surge:
-                own = [k for k in range(begin, i) if lengths[k]]
+                own = [k for k in range(begin, i) if lengths[k] >= dive]
                 found.append((own[0], own[-1] + 1))
             begin = None
     return found
@@ -303,7 +336,11 @@ def stretches(lengths: list[int]) -> list[tuple[int, int]]:
 
 def with_surroundings(blocks: list[Block], lengths: list[int]) -> list[Block]:
     """The stretches of text, and what else stands in their containers."""
-    found = stretches(lengths)
+    found = stretches(lengths, min(DIVE, max(lengths, default=0)) or 1)
+    for n, (first, end) in enumerate(found):
+        while first and blocks[first - 1].tag in HEADINGS:
+            first -= 1
+        found[n] = (first, end)
     inside = {i for first, end in found for i in range(first, end)}
     containers = {blocks[i].container for i in inside if lengths[i]}
     # Outside all containers (0) there are menus, too: lists of links there stay out.
@@ -318,8 +355,10 @@ def with_surroundings(blocks: list[Block], lengths: list[int]) -> list[Block]:
         if run:
             begin = next((k for k, place in enumerate(run) if place in starts), 0)
             headings = [k for k, place in enumerate(run[: begin + HEADING_WITHIN]) if blocks[place].tag == "h1"]
-            own = [blocks[place] for place in (run[headings[0] :] if headings else run)]
-            while own and _IMPRINT.match(own[-1].text):
+            own = [blocks[place] for place in run]
+            if headings and all(len(block.text) < DIVE for block in own[: headings[0]]):  # where the reader is, not what is told
+                own = own[headings[0] :]
+            while own and len(own[-1].text) < SURGE and _IMPRINT.match(own[-1].text):
                 own.pop()
             kept += own
             run = []

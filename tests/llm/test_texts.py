@@ -130,7 +130,30 @@ def test_doubtful_names_leave_out_only_what_is_short():
     assert main_text(page) == f"{words}\n{words}"
 
 
+def test_wrappers_are_not_what_they_are_called():
+    words = " ".join(["word"] * 40)
+    for wrapper in ("form", "div class=navbar-offset", "div class=cookies-accepted"):
+        tag = wrapper.split()[0]
+        page = f"<{wrapper}><nav>Menu</nav><article><h1>Title</h1><p>{words}</p></article><div class=comments><p>{words} I say</p></div></{tag}>"
+        assert main_text(page) == f"Title\n{words}"
+    assert main_text(f"<article><p>{words}</p></article><form><p>{words}</p></form>") == words
+
+
+def test_text_that_nothing_marks_is_left_out_by_its_distribution():
+    words = " ".join(["word"] * 40)
+    menu, end = "<div><div>Home</div><div>News</div><div>Shop</div></div>", "<div><div>Terms</div><div>Help</div></div>"
+    assert main_text(f"{menu}<div><p>{words}</p><p>Short.</p><p>{words}</p></div>{menu}{end}") == f"{words}\nShort.\n{words}"
+
+
+def test_paragraphs_around_headings_and_imprints_stay():
+    words = " ".join(["word"] * 40)
+    assert main_text(f"<div><p>{words}</p><h1>Title</h1><p>{words}</p><p>Copyright {words}</p><p>© Someone</p></div>") == (
+        f"{words}\nTitle\n{words}\nCopyright {words}"
+    )
+
+
 def test_odd_pages():
+    assert main_text(f"&#{'9' * 5000}; &#x{'f' * 5000}; &#{'0' * 5000}65;") == "\ufffd \ufffd A"
     assert [main_text(page) for page in (None, "", "<p></p>", "<script>only", "plain &lt;text&gt;")] == ["", "", "", "", "plain <text>"]
     assert main_text('<div class="ad">never closed<article><p>Text</p></article>') == "Text"
     assert main_text('<a "' * 20_000) == ""
