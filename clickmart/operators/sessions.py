@@ -210,8 +210,8 @@ def session_facts(sessionized: DataFrame) -> DataFrame:
     )
 
 
-def event_facts(sessionized: DataFrame) -> DataFrame:
-    """The event fact: each sessionized event keyed by session and position.
+def event_facts(sessionized: DataFrame, *more: str) -> DataFrame:
+    """The event fact: each sessionized event keyed by session and position, with ``more`` columns at the end.
 
     ``event_id`` hashes ``'<session_id>-<event_sequence_number>'``, so exact
     repeats of a raw row still get distinct keys.  ``event_date`` is the
@@ -227,4 +227,5 @@ def event_facts(sessionized: DataFrame) -> DataFrame:
         "event_type",
         "event_sequence_number",
         "seconds_since_previous_event",
+        *more,
     )

@@ -1,4 +1,4 @@
-"""What visitors do next, whether they come back, and whether they leave their carts.
+"""What visitors do next, what they buy together, whether they come back, and whether they leave their carts.
 
 Each job takes a session and the folder of raw tables.
 """
@@ -21,6 +21,13 @@ RECOMMENDED_ITEMS = 10
 #: Events of one session that a single task puts in order.
 MOVES_PER_TASK = 10_000
 
+#: Items of one order that a single task pairs with all others.
+ORDER_ITEMS_PER_TASK = 1_000
+
+DAILY_VISITORS_TABLE = f"{WAREHOUSE_NAMESPACE}.daily_visitors"
+#: Sketches of 2**16 registers are off by 0.4 % in a typical case.
+SKETCH_SIZE_LOG2 = 16
+
 RISK_CUTOFF = dt.datetime(2015, 8, 1, tzinfo=dt.UTC)
 RISK_MODEL_TABLE = f"{WAREHOUSE_NAMESPACE}.cart_risk_model"
 #: The overall share counts like so many sessions of each kind.
@@ -63,6 +70,68 @@ def next_item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.where(F.col("recommendation_rank") <= RECOMMENDED_ITEMS).select("item_id", "recommendation_rank", "next_item_id", "visitor_count")
 
 
+# -- items bought together ----------------------------------------------------------
+
+
+def items_bought_together(spark: SparkSession, folder: str, per_task: int = ORDER_ITEMS_PER_TASK) -> DataFrame:
+    """Pairs of items in the same order, and how much more often they meet than by chance.
+
+    Pairs come from joining the items of each order with one another.  An order
+    of very many items is cut into parts, each of which meets all its items in a
+    task of its own.
+    """
+    order = ["visitor_id", "transaction_id"]
+    bought = models(spark, folder).stage_events.where((F.col("event_type") == TRANSACTION) & F.col("item_id").isNotNull() & F.col("transaction_id").isNotNull())
+    bought = materialized(bought.select(*order, "item_id").distinct(), "bought")
+    sizes = bought.groupBy(*order).agg(F.ceil(F.count(F.lit(1)) / per_task).cast("int").alias("parts"))
+    n_orders = float(sizes.count())
+    counts = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_order_count"))
+
+    sized = bought.join(sizes, order)
+    one = sized.select(*order, "item_id", F.pmod(F.xxhash64("item_id"), "parts").cast("int").alias("part"))
+    other = sized.select(*order, F.col("item_id").alias("other_item_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = one.join(other, [*order, "part"]).where("item_id < other_item_id")
+    together = pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("order_count"))
+    chance = F.col("item_order_count").cast("double") * F.col("other_item_order_count")
+    return (
+        together.join(counts, "item_id")
+        .join(counts.toDF("other_item_id", "other_item_order_count"), "other_item_id")
+        .select("item_id", "other_item_id", "order_count", "item_order_count", "other_item_order_count", (F.col("order_count") * F.lit(n_orders) / chance).alias("lift"))
+    )
+
+
+# -- visitors of any period ---------------------------------------------------------
+
+
+def store_daily_visitors(events: DataFrame, table: str = DAILY_VISITORS_TABLE) -> None:
+    """Replace ``table`` with one sketch of the visitors of each event day."""
+    day = F.to_date("event_timestamp").alias("day")
+    publish_table(events.groupBy(day).agg(F.hll_sketch_agg("visitor_id", F.lit(SKETCH_SIZE_LOG2)).alias("visitors")), table)
+
+
+def visitors_over_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated visitors of every period of event days, and those of its first day who were there on its last.
+
+    Sketches of single days are stored and then united; events aren't read
+    again.  A period's sketch adds its last day to the period before.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{WAREHOUSE_NAMESPACE}`")
+    store_daily_visitors(models(spark, folder).stage_events)
+    days = spark.table(DAILY_VISITORS_TABLE)  # one row per day
+    so_far = Window.partitionBy().orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    periods = days.withColumn("starts", F.collect_list("day").over(so_far)).withColumn("period_start", F.explode("starts")).drop("starts")
+    periods = periods.join(days.toDF("period_start", "first"), "period_start")
+    through = Window.partitionBy("period_start").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = lambda sketch: F.hll_sketch_estimate(sketch).cast("double")
+    both = size(F.col("first")) + size(F.col("visitors")) - size(F.hll_union("first", "visitors"))
+    return periods.select(
+        "period_start",
+        F.col("day").alias("period_end"),
+        size(F.hll_union_agg("visitors").over(through)).alias("visitors"),
+        F.greatest(both, F.lit(0.0)).alias("returning_visitors"),
+    )
+
+
 # -- retention ----------------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.functions.keys import surrogate_key_column
 from clickmart.operators import quality as Q
 from clickmart.plans.model_jobs import STAGE_EVENTS_SQL, STAGE_ITEM_PROPERTIES_SQL, models
 from clickmart.schemas import AVAILABLE_PROPERTY, FUNNEL_EVENT_TYPES
@@ -221,14 +222,13 @@ def visitor_session_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_sequence_steps(spark: SparkSession, folder: str) -> DataFrame:
-    """Events whose sequence number is not the previous one plus one."""
-    rows = models(spark, folder).sessionize_events.select("session_id", "event_sequence_number")
+    """Events whose sequence number is not the previous one plus one; only those get their session's text key."""
+    session = ["visitor_id", "session_number"]
+    rows = models(spark, folder).numbered_events.select(*session, "event_sequence_number")
     bucket = F.floor(F.col("event_sequence_number") / F.lit(SEQUENCE_BUCKET))
-    out = Q.check_sequential_values(
-        rows, "event_sequence_number", 1, group_by=["session_id"], bucket=bucket, keys_filled=True
-    )
+    out = Q.check_sequential_values(rows, "event_sequence_number", 1, group_by=session, bucket=bucket, keys_filled=True)
     return out.select(
-        "session_id",
+        surrogate_key_column([F.col(c) for c in session]).alias("session_id"),
         "event_sequence_number",
         F.col("previous_event_sequence_number").alias("previous_sequence_number"),
     )

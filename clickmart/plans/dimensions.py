@@ -73,8 +73,8 @@ def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     others = [c for c in left.columns if c != key]
     keyed = left.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.xxhash64(*others)))
-    same = (F.col("_key") == F.col("_right_key")) & F.col(key).isNotNull()
-    return keyed.join(right.withColumnRenamed(key, "_right_key"), same, "left").drop("_key", "_right_key")
+    same = (F.col("_key") == F.col("_matched")) & F.col(key).isNotNull()
+    return keyed.join(right.withColumnRenamed(key, "_matched"), same, "left").drop("_key", "_matched")
 
 
 def with_dimensions(name: str, df: DataFrame, wanted: Collection[str], tables: Mapping[str, DataFrame], graph: Mapping[str, Table] = GRAPH) -> DataFrame:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.functions.keys import surrogate_key_column
+from clickmart.operators.sessions import event_facts
 from clickmart.plans.dimensions import left_join_many
 from clickmart.schemas import CATEGORY_PROPERTY
 
@@ -35,25 +37,17 @@ def with_item_details(events: DataFrame, items: DataFrame) -> DataFrame:
     return left_join_many(events, items, "item_id")
 
 
-def events_enriched(event_facts: DataFrame, items: DataFrame) -> DataFrame:
-    """The event fact with the *latest* category and availability of each event's item."""
-    return with_item_details(event_facts, items).select(
-        "event_id",
-        "visitor_id",
-        "item_id",
-        "transaction_id",
-        "event_timestamp",
-        "event_date",
-        "event_type",
-        "event_sequence_number",
-        "seconds_since_previous_event",
-        "category_id",
-        "is_available",
-        *CATEGORY_DETAILS,
-    )
+def events_enriched(numbered_events: DataFrame, items: DataFrame) -> DataFrame:
+    """The event fact with the *latest* category and availability of each event's item.
+
+    Keys are hashed after the join, so that only numbers are shuffled and sorted.
+    """
+    joined = with_item_details(numbered_events.drop("session_id"), items)
+    session_id = surrogate_key_column([F.col("visitor_id"), F.col("session_number")])
+    return event_facts(joined.withColumn("session_id", session_id), "category_id", "is_available", *CATEGORY_DETAILS)
 
 
-def events_with_past_category(event_facts: DataFrame, snapshots: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def events_with_past_category(facts: DataFrame, snapshots: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """The event fact with the category that each event's item had at that time.
 
     The newest category snapshot at or before the event counts; of several at
@@ -83,7 +77,7 @@ def events_with_past_category(event_facts: DataFrame, snapshots: DataFrame, hier
             ).alias("_snapshot"),
         )
     )
-    events = event_facts.select("event_id", "visitor_id", "item_id", "event_timestamp", "event_type")
+    events = facts.select("event_id", "visitor_id", "item_id", "event_timestamp", "event_type")
     rows = events.unionByName(changes, allowMissingColumns=True).withColumn(
         "_slot", F.floor(F.unix_seconds("event_timestamp") / F.lit(HISTORY_SLOT_SECONDS))
     )

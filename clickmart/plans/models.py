@@ -119,4 +119,4 @@ class Models:
 
     @cached_property
     def events_enriched(self) -> DataFrame:
-        return events_enriched(self.event_facts, self.described_items)
+        return events_enriched(self.numbered_events, self.described_items)

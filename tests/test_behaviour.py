@@ -1,6 +1,7 @@
 """Next items, retention, cart risk, repaired events, session updates and metrics by every dimension."""
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -82,6 +83,37 @@ def test_next_items_match_brute_force(spark, sf001):
     assert {tuple(r) for r in cut.collect()} == moves
 
 
+@pytest.mark.parametrize("per_task", [2, 1000])
+def test_items_bought_together_match_brute_force(spark, scratch_dir, per_task):
+    pick = random.Random(3)
+    orders = {(v, t): {pick.randrange(12) for _ in range(pick.choice([1, 2, 3, 9]))} for v in range(4) for t in range(8)}
+    bought = [(MONDAY, v, "transaction", item, t) for (v, t), own in orders.items() for item in own]
+    others = [(MONDAY, 9, "Transaction", 1, 1), (MONDAY, 9, "transaction", None, 1), (MONDAY, 9, "transaction", 1, None), (MONDAY, 9, "view", 2, 1)]
+    folder = folder_of(spark, scratch_dir, [*bought, *bought[:9], *others])
+    single = Counter(item for own in orders.values() for item in own)
+    pairs = Counter((a, b) for own in orders.values() for a in own for b in own if a < b)
+    found = {(r.item_id, r.other_item_id): r for r in B.items_bought_together(spark, folder, per_task).collect()}
+    assert {pair: r.order_count for pair, r in found.items()} == pairs and len(pairs) > 20
+    for (a, b), r in found.items():
+        assert (r.item_order_count, r.other_item_order_count) == (single[a], single[b])
+        assert r.lift == pytest.approx(pairs[a, b] * len(orders) / (single[a] * single[b]))
+
+
+def test_visitors_over_any_period(spark, sf001):
+    days = defaultdict(set)
+    for r in models(spark, sf001).daily_events.select("event_date", "visitor_id").distinct().collect():
+        days[r.event_date.date()].add(r.visitor_id)
+    found = {(r.period_start, r.period_end): r for r in B.visitors_over_any_period(spark, sf001).collect()}
+    assert found.keys() == {(a, b) for a in days for b in days if a <= b}
+    for start in days:
+        seen = set()
+        for end in sorted(d for d in days if d >= start):
+            seen |= days[end]
+            row = found[start, end]
+            assert row.visitors == pytest.approx(len(seen), rel=0.05)
+            assert row.returning_visitors == pytest.approx(len(days[start] & days[end]), abs=0.05 * len(days[start] | days[end]))
+
+
 def test_cohorts(spark, scratch_dir):
     week = 7 * DAY
     active = {1: [0, 0, 3], 2: [0], 3: [1, 3], 4: [4]}
@@ -96,7 +128,7 @@ def test_cohorts(spark, scratch_dir):
 
 def test_no_events_no_rows(spark, scratch_dir):
     empty = folder_of(spark, scratch_dir, [])
-    for job in (B.next_item_recommendations, B.visitor_retention_cohorts, B.cart_abandonment_risk, warehouse_jobs.repair_event_log):
+    for job in (B.next_item_recommendations, B.items_bought_together, B.visitors_over_any_period, B.visitor_retention_cohorts, B.cart_abandonment_risk, warehouse_jobs.repair_event_log):
         assert job(spark, empty).count() == 0
 
 

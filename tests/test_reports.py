@@ -118,7 +118,7 @@ def test_plans_move_the_events_once(spark, shop):
     assert daily.count("FileScan") == 1
     assert sessionized.count("_transaction#") and sum("Sort [" in line and "_transaction#" in line for line in sessionized.splitlines()) == 1
     assert sum("Exchange" in line and "_key#" in line for line in enriched.splitlines()) == 1
-    assert not any("Exchange" in line and "event_id" in line for line in enriched.splitlines())
+    assert not any("Exchange" in line and ("event_id" in line or "session_id" in line) for line in enriched.splitlines())
 
 
 def test_session_report(spark, shop):
