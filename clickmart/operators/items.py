@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.schemas import AVAILABLE_PROPERTY, CATEGORY_PROPERTY
@@ -112,3 +112,22 @@ def item_dimension(universe: DataFrame, attributes: DataFrame) -> DataFrame:
     return universe.join(attributes, "item_id", "left").select(
         "item_id", "category_id", "is_available", "category_updated_at", "available_updated_at"
     )
+
+
+def property_history(snapshots: DataFrame) -> DataFrame:
+    """Which value every property of every item had from when to when.
+
+    Of several values at one time, null comes first and then the greatest text.
+    Each unbroken run of equal values is one row; the last one has no end.
+    """
+    key = ["item_id", "property_name"]
+    value = F.max(F.struct(F.col("property_value").isNull().alias("is_null"), "property_value")).alias("value")
+    states = snapshots.groupBy(*key, "snapshot_timestamp").agg(value)
+    in_time = Window.partitionBy(*key).orderBy("snapshot_timestamp")
+    before = F.lag("value").over(in_time)
+    states = states.withColumn("is_new", before.isNull() | ~before.eqNullSafe(F.col("value")))
+    runs = states.withColumn("run", F.sum(F.col("is_new").cast("long")).over(in_time)).groupBy(*key, "run").agg(
+        F.any_value("value").alias("value"), F.min("snapshot_timestamp").alias("valid_from"), F.count(F.lit(1)).alias("snapshot_count")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("run"))
+    return runs.select(*key, F.col("value.property_value").alias("property_value"), "valid_from", until.alias("valid_to"), "snapshot_count")

@@ -6,6 +6,7 @@ Each job takes a session and the folder of raw tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ RECOMMENDED_ITEMS = 10
 #: Events of one session that a single task puts in order.
 MOVES_PER_TASK = 10_000
 
+#: Sessions that must share a path.
+PATH_SESSIONS = 5
 #: Items of one order that a single task pairs with all others.
 ORDER_ITEMS_PER_TASK = 1_000
 
@@ -70,6 +73,39 @@ def next_item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.where(F.col("recommendation_rank") <= RECOMMENDED_ITEMS).select("item_id", "recommendation_rank", "next_item_id", "visitor_count")
 
 
+# -- paths --------------------------------------------------------------------------
+
+
+def frequent_session_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The paths from item to item, of any length, that at least five sessions share.
+
+    A session holds a path if it has the items in this order, whatever lies
+    between them.  Each round makes the paths one item longer: where a session's
+    first way along a path ends, any later item continues it.  Only paths that
+    enough sessions hold go into the next round, as no part of a common path is
+    rarer than the whole.
+    """
+    session = ["visitor_id", "session_number"]
+    steps = models(spark, folder).numbered_events.where("item_id is not null")
+    steps = materialized(steps.select(*session, F.col("item_id").alias("item"), F.col("event_sequence_number").alias("at")), "steps")
+    firsts = steps.groupBy(*session, "item").agg(F.min("at").alias("end"))
+    common = firsts.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= PATH_SESSIONS).select("item")
+    steps = materialized(steps.join(common, "item"), "common-steps")
+    held = firsts.join(common, "item").select(*session, F.col("item").cast("string").alias("path"), F.col("item").alias("last"), "end")
+    found = []
+    while True:
+        onward = held.join(steps, session).where((F.col("at") > F.col("end")) & (F.col("item") != F.col("last")))
+        longer = onward.groupBy(*session, "path", "item").agg(F.min("at").alias("end"))
+        longer = longer.select(*session, F.concat_ws(" > ", "path", "item").alias("path"), F.col("item").alias("last"), "end")
+        longer = materialized(longer, "longer-paths")
+        shared = longer.groupBy("path").agg(F.count(F.lit(1)).alias("session_count")).where(F.col("session_count") >= PATH_SESSIONS)
+        shared = materialized(shared.select("path", F.lit(len(found) + 2).alias("path_length"), "session_count"), "paths")
+        found.append(shared)
+        if shared.isEmpty():
+            return reduce(DataFrame.union, found)
+        held = longer.join(shared.select("path"), "path", "left_semi")
+
+
 # -- items bought together ----------------------------------------------------------
 
 

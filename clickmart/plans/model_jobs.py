@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import configure
+from clickmart.operators.items import property_history
 from clickmart.plans.models import Models
 
 # -- reference SQL building blocks (DuckDB; raw tables as views by name) -----
@@ -125,3 +126,8 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def events_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Event facts with the item's latest category, availability and category hierarchy."""
     return models(spark, folder).events_enriched
+
+
+def item_property_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that every property of every item ever had, with the time in which it held."""
+    return property_history(models(spark, folder).stage_item_properties)

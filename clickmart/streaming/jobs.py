@@ -51,14 +51,24 @@ def read_event_stream(
 # -- partial results ------------------------------------------------------------------
 
 
+def _complete_rollups(path: str) -> str:
+    """Where the last batch of each rollup is noted once all of its files are written."""
+    return f"{path.rstrip('/')}_rollups"
+
+
 def read_partials(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """The partial results that together cover every batch (before a given one) once."""
+    """The partial results that together cover every batch (before a given one) once.
+
+    A rollup that isn't written to its end doesn't count yet; the batches in it do.
+    """
+    rollups = spark.read.schema("through long").parquet(_complete_rollups(path))
     parts = spark.read.parquet(path)
     if before is not None:
-        parts = parts.where(F.col("through") < before)
-    # Without rows in it, a rollup can't be told from none; then all later batches count.
-    rollup = parts.where("since = 0").agg(F.coalesce(F.max("through"), F.lit(0))).first()[0]
-    return parts.where(F.col("through") >= F.lit(rollup)).drop("since", "through")
+        rollups, parts = rollups.where(F.col("through") < before), parts.where(F.col("through") < before)
+    newest = rollups.agg(F.coalesce(F.max("through"), F.lit(0))).first()[0]
+    # The first batch is its own rollup.
+    own = (F.col("since") > newest) | ((F.col("since") == 0) & (F.col("through") == newest))
+    return parts.where(own).drop("since", "through")
 
 
 def _keep_partials(
@@ -70,12 +80,19 @@ def _keep_partials(
     rollup_every: int,
 ) -> StreamingQuery:
     """Write each batch's partial results to ``path/since=<first batch>/through=<last batch>``."""
+    spark, rollups = events.sparkSession, _complete_rollups(path)
+    spark.createDataFrame([], "through long").write.mode("append").parquet(rollups)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         found, since = partial(batch), batch_id
-        if batch_id and batch_id % rollup_every == 0:
+        is_rollup = batch_id > 0 and batch_id % rollup_every == 0
+        if is_rollup:
+            if not batch.sparkSession.read.schema("through long").parquet(rollups).where(F.col("through") == batch_id).isEmpty():
+                return  # it was complete before the query stopped
             found, since = add_up(read_partials(batch.sparkSession, path, batch_id).unionByName(found)), 0
         found.write.mode("overwrite").parquet(f"{path}/since={since}/through={batch_id}")
+        if is_rollup:
+            batch.sparkSession.createDataFrame([(batch_id,)], "through long").coalesce(1).write.mode("append").parquet(rollups)
 
     return events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 

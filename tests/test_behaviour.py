@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from clickmart.operators.items import property_history
 from clickmart.operators.sessions import session_facts, sessionize
 from clickmart.operators.staging import stage_events
 from clickmart.plans import behaviour_jobs as B
@@ -83,6 +84,27 @@ def test_next_items_match_brute_force(spark, sf001):
     assert {tuple(r) for r in cut.collect()} == moves
 
 
+def test_frequent_paths_match_brute_force(spark, scratch_dir):
+    pick = random.Random(5)
+    sessions = [[pick.randrange(4) for _ in range(pick.randint(1, 8))] for _ in range(60)]
+    rows = [(MONDAY + i * 1000, v, "view", item, None) for v, own in enumerate(sessions) for i, item in enumerate(own)]
+    held = Counter()
+    for own in sessions:
+        paths = {tuple(own[i] for i in range(len(own)) if chosen >> i & 1) for chosen in range(1, 2 ** len(own))}
+        held.update(p for p in paths if len(p) > 1 and all(a != b for a, b in zip(p, p[1:])))
+    found = B.frequent_session_paths(spark, folder_of(spark, scratch_dir, [*rows, *rows[:20]])).collect()
+    expected = {(" > ".join(map(str, p)), len(p), n) for p, n in held.items() if n >= 5}
+    assert len(found) == len(expected) > 20 and {tuple(r) for r in found} == expected
+
+
+def test_property_history(spark):
+    at = lambda day: dt.datetime(2015, 6, day)
+    rows = [(1, 5, "a"), (1, 5, "b"), (2, 5, "b"), (2, 5, "b"), (3, 5, None), (3, 5, "z"), (4, 5, None), (5, 5, "b"), (6, 5, "B"), (1, 6, "")]
+    snapshots = spark.createDataFrame([(at(d), item, "x", v) for d, item, v in rows], "snapshot_timestamp timestamp, item_id long, property_name string, property_value string")
+    found = {(r.item_id, r.property_value, r.valid_from.day, r.valid_to and r.valid_to.day, r.snapshot_count) for r in property_history(snapshots).collect()}
+    assert found == {(5, "b", 1, 3, 2), (5, None, 3, 5, 2), (5, "b", 5, 6, 1), (5, "B", 6, None, 1), (6, "", 1, None, 1)}
+
+
 @pytest.mark.parametrize("per_task", [2, 1000])
 def test_items_bought_together_match_brute_force(spark, scratch_dir, per_task):
     pick = random.Random(3)
@@ -128,7 +150,7 @@ def test_cohorts(spark, scratch_dir):
 
 def test_no_events_no_rows(spark, scratch_dir):
     empty = folder_of(spark, scratch_dir, [])
-    for job in (B.next_item_recommendations, B.items_bought_together, B.visitors_over_any_period, B.visitor_retention_cohorts, B.cart_abandonment_risk, warehouse_jobs.repair_event_log):
+    for job in (B.next_item_recommendations, B.frequent_session_paths, B.items_bought_together, B.visitors_over_any_period, B.visitor_retention_cohorts, B.cart_abandonment_risk, warehouse_jobs.repair_event_log):
         assert job(spark, empty).count() == 0
 
 

@@ -47,6 +47,10 @@ def test_daily_counts_equal_the_batch_result(spark, sf001, halves, scratch_dir):
         F.count("*").alias("event_count"), F.count_distinct("visitor_id").alias("visitor_count")
     )
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    # A rollup of which only some files are written yet doesn't hide the batches in it.
+    spark.read.parquet(paths[1]).limit(1).drop("since", "through").write.parquet(f"{paths[1]}/since=0/through=99")
+    found = jobs.daily_counts_from_partials(spark, paths[1])
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
 
 
 @pytest.mark.parametrize("rollup_every", [2, 100])
