@@ -69,6 +69,14 @@ def test_calendar(spark):
         20150101, 4, "Thursday", dt.date(2014, 12, 29))
     assert (jan1.week_of_year, jan1.month_name, jan1.quarter_name, jan1.is_weekend) == (1, "January", "Q1", False)
     assert cal.select("week_start_date").distinct().count() == 53
+    for r in cal.collect():
+        d, quarter = r.date, (r.date.month + 2) // 3
+        assert (r.date_id, r.day_name, r.month_name) == (int(d.strftime("%Y%m%d")), d.strftime("%A"), d.strftime("%B"))
+        assert (r.day_of_month, r.day_of_year, r.month_number, r.year) == (d.day, d.timetuple().tm_yday, d.month, d.year)
+        assert (r.week_of_year, r.day_of_week_number, r.is_weekend) == (*d.isocalendar()[1:], d.isoweekday() > 5)
+        assert (r.quarter_number, r.quarter_name, r.quarter_start_date) == (quarter, f"Q{quarter}", dt.date(d.year, 3 * quarter - 2, 1))
+        assert (r.week_start_date, r.month_start_date, r.year_start_date) == (
+            d - dt.timedelta(days=d.weekday()), d.replace(day=1), d.replace(month=1, day=1))
     assert [r[0] for r in date_spine(spark, "day", "2018-01-01", "2018-01-10").collect()][-1] == dt.date(2018, 1, 9)
     assert date_spine(spark, "month", "2018-01-31", "2018-03-01").count() == 2
     assert [r[0] for r in generate_series(spark, 10).collect()] == list(range(1, 11))

@@ -10,7 +10,6 @@ CASES = [
     (model_jobs.stage_events, model_jobs.STAGE_EVENTS_SQL),
     (model_jobs.stage_category_tree, model_jobs.STAGE_CATEGORY_TREE_SQL),
     (model_jobs.stage_item_properties, model_jobs.STAGE_ITEM_PROPERTIES_SQL),
-    (model_jobs.date_dimension, model_jobs.DATE_DIMENSION_SQL),
     (report_jobs.hourly_traffic_filled, report_jobs.HOURLY_TRAFFIC_FILLED_SQL),
     (report_jobs.daily_event_type_pivot, report_jobs.DAILY_EVENT_TYPE_PIVOT_SQL),
     (report_jobs.item_event_counts, report_jobs.ITEM_EVENT_COUNTS_SQL),
