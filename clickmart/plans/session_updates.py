@@ -40,28 +40,29 @@ def _merged_batches(spark: SparkSession, store: str) -> list[Row]:
     return spark.read.schema(_MERGED).parquet(f"{store}/merged").orderBy("number").collect()
 
 
-def _read(spark: SparkSession, folders: dict[str, list[int]], schema: str) -> DataFrame:
-    """The sessions of the given buckets of each folder; there are no more folders than buckets."""
+def read_buckets(spark: SparkSession, folders: dict[str, list[int]], schema: str) -> DataFrame:
+    """The rows of the given buckets of each folder; there are no more folders than buckets."""
     schema = f"{schema}, bucket int"
     parts = [spark.read.schema(schema).parquet(folder).where(F.col("bucket").isin(own)) for folder, own in folders.items()]
     return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema)).drop("bucket")
 
 
-def _schema(df: DataFrame) -> str:
+def column_types(df: DataFrame) -> str:
+    """The columns of stored rows, but for the bucket, as ``name type, ...``."""
     return ", ".join(f"{name} {kind}" for name, kind in df.dtypes if name != "bucket")
 
 
-def _session_folders(sessions: dict[int, str]) -> dict[str, list[int]]:
+def by_folder(buckets: dict[int, str]) -> dict[str, list[int]]:
     folders = defaultdict(list)
-    for bucket, folder in sessions.items():
+    for bucket, folder in buckets.items():
         folders[folder].append(bucket)
     return folders
 
 
 def stored_sessions(spark: SparkSession, store: str) -> DataFrame:
     """The session facts after the newest merged batch."""
-    columns = _schema(_built(spark.createDataFrame([], EVENTS_SCHEMA)))
-    return _read(spark, _session_folders(_merged_batches(spark, store)[-1].sessions), columns)
+    columns = column_types(_built(spark.createDataFrame([], EVENTS_SCHEMA)))
+    return read_buckets(spark, by_folder(_merged_batches(spark, store)[-1].sessions), columns)
 
 
 def _built(events: DataFrame) -> DataFrame:
@@ -86,15 +87,15 @@ def merge_events(spark: SparkSession, store: str, batch: str, events: DataFrame,
     arrived, raw = f"{store}/events/batch={version}", EVENTS_SCHEMA.fieldNames()
     dealt = events.select(*raw, bucket("visitorid")).repartition("bucket", F.pmod(F.xxhash64("timestamp"), F.lit(4)))
     dealt.write.partitionBy("bucket").parquet(arrived)
-    stored_events = spark.read.schema(f"{_schema(dealt)}, batch string, bucket int").option("basePath", f"{store}/events")
+    stored_events = spark.read.schema(f"{column_types(dealt)}, batch string, bucket int").option("basePath", f"{store}/events")
     new = stored_events.parquet(arrived)
     touched = [row.bucket for row in new.select("bucket").distinct().collect()]
 
     visitors = new.select("visitorid").distinct()
     history = stored_events.parquet(*(row.events for row in merged), arrived).where(F.col("bucket").isin(touched))
     rebuilt = _built(history.join(visitors, "visitorid", "left_semi").select(*raw))
-    earlier = _session_folders({b: folder for b, folder in last.sessions.items() if b in touched})
-    others = _read(spark, earlier, _schema(rebuilt)).join(visitors.toDF("visitor_id"), "visitor_id", "left_anti")
+    earlier = by_folder({b: folder for b, folder in last.sessions.items() if b in touched})
+    others = read_buckets(spark, earlier, column_types(rebuilt)).join(visitors.toDF("visitor_id"), "visitor_id", "left_anti")
     written = f"{store}/sessions/{version}"
     rebuilt.unionByName(others).withColumn("bucket", bucket("visitor_id")).repartition("bucket").write.partitionBy("bucket").parquet(written)
 
