@@ -24,10 +24,12 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Set
+from collections.abc import Callable, Iterable, Iterator, Set
+from functools import lru_cache
 from random import Random
 from zlib import crc32
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -130,6 +132,34 @@ def words_among(text: str, words: Set[str], taken: list[Span]) -> list[Span]:
     return [(a, len(IDENTIFIERS), b) for a, b in found if not any(start < b and a < end for start, _, end in taken)]
 
 
+def _folded(text: str) -> str:
+    """Lower case, with one form of the letter whose form depends on what follows it."""
+    return text.lower().replace("ς", "σ")
+
+
+@lru_cache(maxsize=1)
+def quick_test(words: frozenset[str]) -> Callable[[str], bool]:
+    """Whether a text can hold one of ``words``: a yes needs a closer look, a no is certain.
+
+    One automaton looks for all words at once.  What goes on with another letter
+    after a letter, or a digit after a digit, is only part of a word.
+    """
+    automaton = ahocorasick.Automaton()
+    for word in words:
+        automaton.add_word(_folded(word), len(_folded(word)))
+    automaton.make_automaton()
+
+    def goes_on(two: str) -> bool:
+        return len(two) == 2 and (two.isalpha() or two.isdecimal())
+
+    def may_hold(text: str) -> bool:
+        text = _folded(text)
+        ends = ((last + 1 - length, last) for last, length in automaton.iter(text))
+        return any(not goes_on(text[last : last + 2]) and not goes_on(text[max(0, first - 1) : first + 1]) for first, last in ends)
+
+    return may_hold
+
+
 def _up_to_long_words(words: Iterable[str]) -> Iterator[str]:
     """The first words, up to the last of NEARBY_LONG_WORDS long ones."""
     n_long = 0
@@ -210,7 +240,7 @@ def disclosing_words(texts: DataFrame, text: str) -> DataFrame:
     return stored(beside.join(documents, "word").where(doubt <= MOST_DOUBT_BITS).select("word").distinct(), "disclosing")
 
 
-def _spans(words: Set[str] | None):
+def _spans(words: frozenset[str] | None):
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def spans(text: str | None, own_words: Set[str]) -> list[dict]:
@@ -223,7 +253,9 @@ def _spans(words: Set[str] | None):
 
         @F.arrow_udf(SPANS)
         def found(texts: pa.Array) -> pa.Array:
-            return pa.array([spans(text.as_py(), words) for text in texts], kind)
+            may_hold = quick_test(words) if words else lambda text: False
+            values = (text.as_py() or "" for text in texts)
+            return pa.array([spans(value, words if may_hold(value) else frozenset()) for value in values], kind)
 
     else:
 
