@@ -2,13 +2,14 @@
 
 A rule names a host and the beginning of a path.  It fits a URL on that host
 or any of its subdomains whose path begins with the rule's; of several, the
-longest decides.  Every combination of a host's last labels and a path's first
-characters that a rule could have is looked up in a Bloom filter, whose blocks
-are single 64-bit numbers.  Only the few combinations that pass are joined to
-the rules themselves, which removes false positives.
+longest decides.  First each host, and every domain above it, is looked up among
+the hosts of the rules, which also says how long the paths of their rules are.
+A URL then has one possible rule for each of these lengths.  Both look-ups go
+through a Bloom filter, whose blocks are single 64-bit numbers.  Only what passes
+is joined to the rules themselves, which removes false positives.
 
-The filter has a fixed size, whatever the number of rules, and is the only
-thing that is broadcast.  Each distinct URL is judged once.
+The filters have a fixed size, whatever the number of rules, and are the only
+things that are broadcast.  Each distinct host and URL is judged once.
 
 URLs that are null or have no ``://`` have an empty host and path and fit no
 rule; URLs without a rule get the verdict that the caller names.
@@ -36,10 +37,6 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _labels(host: str) -> Column:
-    return F.length(host) - F.length(F.replace(F.col(host), F.lit("."))) + 1
-
-
 def _block(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BLOCKS))
 
@@ -50,6 +47,13 @@ def _bits(key: str) -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, cast(shiftrightunsigned({spread}, {6 * i}) & 63 as int))" for i in range(4)))
 
 
+def _passing(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key is in ``listed``, and a few more."""
+    bloom = listed.groupBy(_block(key).alias("block")).agg(F.bit_or(_bits(key)).alias("bits"))
+    hits = rows.join(F.broadcast(bloom), _block(key) == F.col("block")).where(F.col("bits").bitwiseAND(_bits(key)) == _bits(key))
+    return hits.drop("block", "bits")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
     """``pages`` (page_id, url) with host, path, the rule that decides and its verdict.
 
@@ -57,21 +61,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     and path together.  Of equal rules with different verdicts, the greatest
     verdict in text order counts, so that ``block`` outdoes ``allow``.
     """
-    listed = rules.select(F.concat("host", "path").alias("rule"), "verdict", _labels("host").alias("labels"), F.length("path").alias("chars"))
-    bloom = listed.groupBy(_block("rule").alias("block")).agg(F.bit_or(_bits("rule")).alias("bits"))
-    # How many labels and path characters rules have: no more kinds than hosts and paths have lengths.
-    shapes = [(r.labels, r.chars) for r in listed.select("labels", "chars").distinct().orderBy("labels", "chars").collect()]
+    listed = rules.select(F.concat("host", "path").alias("rule"), "verdict", F.col("host").alias("domain"), F.length("path").alias("chars"))
+    domains = listed.groupBy("domain").agg(F.collect_set("chars").alias("lengths"))
 
     urls = pages.select("url").distinct().select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    could_fit = [
-        F.when(
-            (_labels("host") >= labels) & (F.length("path") >= chars),
-            F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, chars)),
-        )
-        for labels, chars in shapes
-    ]
-    possible = urls.select("url", F.explode(F.array_compact(F.array(*could_fit)) if could_fit else F.array().cast("array<string>")).alias("rule"))
-    hits = possible.join(F.broadcast(bloom), _block("rule") == F.col("block")).where(F.col("bits").bitwiseAND(_bits("rule")) == _bits("rule"))
+    above = F.expr("transform(sequence(1, size(split(host, '[.]'))), n -> substring_index(host, '.', -n))")
+    hosts = _passing(urls.select("host").distinct().select("host", F.explode(above).alias("domain")), domains, "domain")
+    hosts = hosts.join(domains, "domain").groupBy("host").agg(F.collect_list(F.struct("domain", "lengths")).alias("domains"))
+    starts = F.expr("""
+        flatten(transform(domains, d -> transform(
+            filter(d.lengths, n -> n <= length(path)), n -> concat(d.domain, substring(path, 1, n)))))""")
+    hits = _passing(urls.join(hosts, "host").select("url", F.explode(starts).alias("rule")), listed, "rule")
     decided = (
         hits.join(listed.select("rule", "verdict"), "rule")
         .groupBy("url")
