@@ -23,6 +23,15 @@ from clickmart.llm.queries import MIX_PERCENT, MIX_WEIGHTS, SEQUENCE_END, SEQUEN
 from clickmart.llm.storage import row_key, stored
 
 
+#: Documents that a Python worker gets at once; some are very long.
+BATCH_DOCUMENTS = 1_000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Bound the memory that texts take on their way to Python workers and back."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_DOCUMENTS))
+
+
 def _with_key(docs: DataFrame, key: Column) -> DataFrame:
     """Each document as one struct, apart from its key, whatever its columns are called."""
     return docs.select(F.struct("*").alias("doc"), key.alias("key"))
@@ -30,12 +39,14 @@ def _with_key(docs: DataFrame, key: Column) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that no quality rule rejects."""
+    _in_small_batches(spark)
     rules = quality.order_rules(docs, "text", [*quality.BASE_RULES, *quality.CONTENT_RULES])
     return docs.where(quality.keeps(F.col("text"), rules))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates; of repeated rows, one."""
+    _in_small_batches(spark)
     stays = near_dedup.near_duplicates(docs).where("kept").select(F.col("row").alias("key")).distinct()
     keyed = _with_key(docs, row_key(F.col("doc_id"), F.col("text")))
     return keyed.join(stays, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
@@ -43,10 +54,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced and n_chars brought up to date."""
-    found = personal_data.personal_data(docs.select("doc_id", "text", F.struct("*").alias("doc")))
+    _in_small_batches(spark)
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]  # the text isn't carried twice
+    found = personal_data.personal_data(docs.select("doc_id", "text", F.struct(*others).alias("doc")))
     clean = found.withColumn("text", personal_data.without(F.col("text"), F.col("personal_data")))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return clean.select(*(new.get(name, F.col("doc").getField(name)).alias(name) for name in docs.columns))
+    return clean.select(*((new[name] if name in new else F.col("doc").getField(name)).alias(name) for name in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +78,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in sequences of one length."""
+    _in_small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_END, SEQUENCE_TOKENS)
 
 
