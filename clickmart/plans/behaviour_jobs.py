@@ -24,6 +24,8 @@ MOVES_PER_TASK = 10_000
 
 #: Sessions that must share a path.
 PATH_SESSIONS = 5
+#: Steps of a session whose items aren't all paired with one another.
+LONG_SESSION_STEPS = 1_000
 #: Items of one order that a single task pairs with all others.
 ORDER_ITEMS_PER_TASK = 1_000
 
@@ -76,7 +78,23 @@ def next_item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 # -- paths --------------------------------------------------------------------------
 
 
-def frequent_session_paths(spark: SparkSession, folder: str) -> DataFrame:
+def _onward(held: DataFrame, steps: DataFrame, session: list[str]) -> DataFrame:
+    """Each held path with every later item of its session, and where that item comes first."""
+    later = held.join(steps.drop("is_long"), session).where((F.col("at") > F.col("end")) & (F.col("item") != F.col("last")))
+    in_most = F.max(F.least("path_long", "item_long")).alias("in_most")
+    return later.groupBy(*session, "is_long", "path", "item").agg(F.min("at").alias("end"), in_most)
+
+
+def _next_steps(wanted: DataFrame, steps: DataFrame, session: list[str]) -> DataFrame:
+    """``wanted`` with its end moved on to the session's next step at the wanted item; rows without such a step are left out."""
+    columns = [*session, "item", "path", "at"]
+    rows = wanted.withColumnRenamed("end", "at").select(columns).union(steps.withColumn("path", F.lit(None).cast("string")).select(columns))
+    backwards = Window.partitionBy(*session, "item").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = F.last(F.when(F.col("path").isNull(), F.col("at")), ignorenulls=True).over(backwards)
+    return rows.withColumn("end", step).where("path is not null and end is not null").drop("at")
+
+
+def frequent_session_paths(spark: SparkSession, folder: str, long_session: int = LONG_SESSION_STEPS) -> DataFrame:
     """The paths from item to item, of any length, that at least five sessions share.
 
     A session holds a path if it has the items in this order, whatever lies
@@ -84,26 +102,51 @@ def frequent_session_paths(spark: SparkSession, folder: str) -> DataFrame:
     first way along a path ends, any later item continues it.  Only paths that
     enough sessions hold go into the next round, as no part of a common path is
     rarer than the whole.
+
+    A crawler's session can have millions of steps, too many to pair with one
+    another.  A common path whose beginning or last item is in fewer than five
+    long sessions is in a shorter one too, so the shorter sessions name the paths
+    that can be common, and the long ones are only searched for those.  Long
+    sessions name paths themselves where five of them hold both parts.
     """
     session = ["visitor_id", "session_number"]
     steps = models(spark, folder).numbered_events.where("item_id is not null")
     steps = materialized(steps.select(*session, F.col("item_id").alias("item"), F.col("event_sequence_number").alias("at")), "steps")
-    firsts = steps.groupBy(*session, "item").agg(F.min("at").alias("end"))
-    common = firsts.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= PATH_SESSIONS).select("item")
-    steps = materialized(steps.join(common, "item"), "common-steps")
-    held = firsts.join(common, "item").select(*session, F.col("item").cast("string").alias("path"), F.col("item").alias("last"), "end")
+    sizes = steps.groupBy(*session).agg(F.count(F.lit(1)).alias("n"))
+    long = materialized(sizes.where(F.col("n") > long_session).select(*session, F.lit(True).alias("is_long")), "long-sessions")
+    steps = steps.join(long, session, "left").withColumn("is_long", F.coalesce("is_long", F.lit(False)))
+    items = steps.select(*session, "item", "is_long").distinct().groupBy("item")
+    items = items.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_long").alias("item_long")).where(F.col("n") >= PATH_SESSIONS)
+    steps = materialized(steps.join(items.drop("n"), "item"), "common-steps")
+    held = steps.groupBy(*session, "is_long", "item", "item_long").agg(F.min("at").alias("end"))
+    held = held.select(*session, "is_long", F.col("item").cast("string").alias("path"), F.col("item").alias("last"), "end", F.col("item_long").alias("path_long"))
+
+    names_paths = lambda n_long: ~F.col("is_long") | (F.col(n_long) >= PATH_SESSIONS)
     found = []
     while True:
-        onward = held.join(steps, session).where((F.col("at") > F.col("end")) & (F.col("item") != F.col("last")))
-        longer = onward.groupBy(*session, "path", "item").agg(F.min("at").alias("end"))
-        longer = longer.select(*session, F.concat_ws(" > ", "path", "item").alias("path"), F.col("item").alias("last"), "end")
-        longer = materialized(longer, "longer-paths")
-        shared = longer.groupBy("path").agg(F.count(F.lit(1)).alias("session_count")).where(F.col("session_count") >= PATH_SESSIONS)
-        shared = materialized(shared.select("path", F.lit(len(found) + 2).alias("path_length"), "session_count"), "paths")
-        found.append(shared)
+        named = _onward(held.where(names_paths("path_long")), steps.where(names_paths("item_long")), session).groupBy("path", "item").agg(
+            F.count_if(~F.col("is_long")).alias("n_short"), F.count_if("is_long").alias("n_naming"), F.max("in_most").alias("in_most")
+        )
+        can_hold = F.when(F.col("in_most") < PATH_SESSIONS, F.col("in_most")).otherwise(F.col("n_naming"))
+        named = materialized(named.where(F.col("n_short") + can_hold >= PATH_SESSIONS).select("path", "item", "n_short"), "named-paths")
+        wanted = named.join(held.where("is_long"), "path").select(*session, "path", "item", "end")
+        in_long = materialized(_next_steps(wanted, steps.where("is_long"), session), "in-long-sessions")
+
+        n_long = F.coalesce("n_long", F.lit(0))
+        shared = named.join(in_long.groupBy("path", "item").agg(F.count(F.lit(1)).alias("n_long")), ["path", "item"], "left")
+        shared = shared.select("path", "item", n_long.alias("path_long"), (F.col("n_short") + n_long).alias("session_count"))
+        shared = materialized(shared.where(F.col("session_count") >= PATH_SESSIONS), "paths")
+        longer = F.concat_ws(" > ", "path", "item").alias("path")
+        found.append(shared.select(longer, F.lit(len(found) + 2).alias("path_length"), "session_count"))
         if shared.isEmpty():
             return reduce(DataFrame.union, found)
-        held = longer.join(shared.select("path"), "path", "left_semi")
+
+        # An item that ends no common path of this length ends no longer one.
+        steps = materialized(steps.join(shared.select("item").distinct(), "item", "left_semi"), "common-steps")
+        held = held.where("not is_long").join(shared.select("path").distinct(), "path", "left_semi")
+        ways = _onward(held, steps.where("not is_long"), session).drop("in_most").unionByName(in_long.withColumn("is_long", F.lit(True)))
+        held = ways.join(shared, ["path", "item"]).select(*session, "is_long", longer, F.col("item").alias("last"), "end", "path_long")
+        held = materialized(held, "held-paths")
 
 
 # -- items bought together ----------------------------------------------------------

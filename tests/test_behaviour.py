@@ -84,7 +84,8 @@ def test_next_items_match_brute_force(spark, sf001):
     assert {tuple(r) for r in cut.collect()} == moves
 
 
-def test_frequent_paths_match_brute_force(spark, scratch_dir):
+@pytest.mark.parametrize("long_session", [1000, 7, 4])  # no long sessions, fewer than five for most paths, and many
+def test_frequent_paths_match_brute_force(spark, scratch_dir, long_session):
     pick = random.Random(5)
     sessions = [[pick.randrange(4) for _ in range(pick.randint(1, 8))] for _ in range(60)]
     rows = [(MONDAY + i * 1000, v, "view", item, None) for v, own in enumerate(sessions) for i, item in enumerate(own)]
@@ -92,7 +93,7 @@ def test_frequent_paths_match_brute_force(spark, scratch_dir):
     for own in sessions:
         paths = {tuple(own[i] for i in range(len(own)) if chosen >> i & 1) for chosen in range(1, 2 ** len(own))}
         held.update(p for p in paths if len(p) > 1 and all(a != b for a, b in zip(p, p[1:])))
-    found = B.frequent_session_paths(spark, folder_of(spark, scratch_dir, [*rows, *rows[:20]])).collect()
+    found = B.frequent_session_paths(spark, folder_of(spark, scratch_dir, [*rows, *rows[:20]]), long_session).collect()
     expected = {(" > ".join(map(str, p)), len(p), n) for p, n in held.items() if n >= 5}
     assert len(found) == len(expected) > 20 and {tuple(r) for r in found} == expected
 
