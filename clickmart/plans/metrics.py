@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.config import materialized
 from clickmart.plans.dimensions import EVENTS, SESSIONS, reachable_dimensions, with_dimensions
 
 
@@ -230,23 +231,70 @@ def metrics_by_every_dimension(facts: Mapping[str, DataFrame], dimensions: Mappi
     One row per dimension_name and dimension_value, as text; facts without a
     value have a row with a null value.  Metrics of a fact that can't reach the
     dimension are null.
-
-    Events are counted per visitor, item, day and type first.  Their dimensions
-    are then joined once, and each count goes to all of its dimensions at once,
-    so that neither the events nor the joins are repeated per dimension.
     """
     keys = ["dimension_name", "dimension_value"]
+    parts = [*_events_by_every_dimension(facts[EVENTS], dimensions, keys), _sessions_by_every_dimension(facts[SESSIONS], keys)]
+    return _side_by_side(parts, ALL_METRICS, keys).select(*keys, *ALL_METRICS)
+
+
+def _by_dimension(rows: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Each row once for every named dimension, with the dimension's name and value in ``keys``."""
+    name, value = keys
+    values = [F.struct(F.lit(n).alias(name), F.col(n).cast("string").alias(value)) for n in names]
+    return rows.withColumn("_of", F.explode(F.array(*values))).select(*[c for c in rows.columns if c not in names], "_of.*")
+
 
-    def by_dimension(fact: str, rows: DataFrame) -> DataFrame:
-        names = reachable_dimensions(fact)
-        values = [F.struct(F.lit(n).alias(keys[0]), F.col(n).cast("string").alias(keys[1])) for n in names]
-        return with_dimensions(fact, rows, names, dimensions).withColumn("_of", F.explode(F.array(*values))).select("*", "_of.*")
+def _events_by_every_dimension(events: DataFrame, dimensions: Mapping[str, DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """Event metrics by every dimension of the events and their items.
 
-    counted = facts[EVENTS].groupBy("visitor_id", "item_id", F.to_date("event_date").alias("event_date"), "event_type").agg(F.count(F.lit(1)).alias("n"))
-    distinct = [METRICS[n].aggregate().alias(n) for n in ("unique_event_visitors", "unique_event_items")]
-    events = by_dimension(EVENTS, counted).groupBy(*keys).agg(F.sum("n").alias("total_events"), *distinct)
-    sessions = aggregate_fact(by_dimension(SESSIONS, facts[SESSIONS]), SESSION_METRICS, keys)
-    return _side_by_side([events, sessions], ALL_METRICS, keys).select(*keys, *ALL_METRICS)
+    Most dimensions need no more than the pairs of visitors and items that
+    met.  An item has one value of each of its dimensions, so only visitors can
+    count for a value through several items.
+    """
+    events = events.select("visitor_id", "item_id", F.to_date("event_date").alias("event_date"), "event_type")
+    pairs = materialized(events.groupBy("visitor_id", "item_id").agg(F.count(F.lit(1)).alias("n")), "visitor-items")
+    total, one = F.sum("n").alias("total_events"), lambda column: F.max(F.col(column).isNotNull().cast("long"))
+    visitors, items = "unique_event_visitors", "unique_event_items"
+    own = {
+        "event_date": aggregate_fact(events, EVENT_METRICS, ["event_date"]),
+        "event_type": aggregate_fact(events, EVENT_METRICS, ["event_type"]),
+        "visitor_id": pairs.groupBy("visitor_id").agg(total, one("visitor_id").alias(visitors), F.count("item_id").alias(items)),
+        "item_id": pairs.groupBy("item_id").agg(total, F.count("visitor_id").alias(visitors), one("item_id").alias(items)),
+    }
+    parts = [rows.select(F.lit(name).alias(keys[0]), F.col(name).cast("string").alias(keys[1]), *EVENT_METRICS) for name, rows in own.items()]
+
+    # Items alike in their own attributes are one kind; every further dimension follows from the kind.
+    of_items = [name for name in reachable_dimensions(EVENTS) if name not in own]
+    nearest = [name for name in of_items if name in dimensions["item_dimension"].columns]
+    seen = materialized(with_dimensions(EVENTS, own["item_id"], nearest, dimensions).withColumn("kind", F.struct(*nearest)), "seen-items")
+    kinds = seen.groupBy("kind").agg(*[F.sum(name).alias(name) for name in ("total_events", items)])
+    kinds = materialized(kinds.select("*", "kind.*", F.monotonically_increasing_id().alias("kind_id")), "kinds")
+    values = _by_dimension(with_dimensions("item_dimension", kinds, of_items, dimensions), of_items, keys).groupBy(*keys)
+    values = values.agg(*[F.sum(name).alias(name) for name in ("total_events", items)], F.sort_array(F.collect_set("kind_id")).alias("kinds"))
+    values = materialized(values, "values")
+
+    # Values of the same kinds have the same visitors, who are counted once for all of them.
+    groups = materialized(values.select("kinds").distinct().withColumn("group", F.monotonically_increasing_id()), "groups")
+    groups_of = groups.select("group", F.explode("kinds").alias("kind_id")).groupBy("kind_id").agg(F.collect_list("group").alias("groups"))
+    kind_of = seen.join(kinds.select("kind", "kind_id"), "kind").select(F.col("item_id").alias("_item"), "kind_id")
+    met = pairs.join(kind_of, F.col("item_id").eqNullSafe(F.col("_item"))).select("visitor_id", "kind_id").distinct()
+    met = met.join(groups_of, "kind_id").select("visitor_id", F.explode("groups").alias("group"))
+    met = met.groupBy("group").agg(F.count_distinct("visitor_id").alias(visitors)).join(groups, "group")
+    return [*parts, values.join(met, "kinds").select(*keys, *EVENT_METRICS)]
+
+
+def _sessions_by_every_dimension(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Session metrics by every dimension of the sessions.
+
+    They are all sums, so sessions alike in every dimension but the visitor are
+    added up before they go to each of their dimensions.
+    """
+    alike = [name for name in reachable_dimensions(SESSIONS) if name != "visitor_id"]
+    visitors = aggregate_fact(sessions, SESSION_SIMPLE_METRICS, ["visitor_id"])
+    both = _by_dimension(visitors, ["visitor_id"], keys).union(_by_dimension(aggregate_fact(sessions, SESSION_SIMPLE_METRICS, alike), alike, keys))
+    sums = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in SESSION_SIMPLE_METRICS])
+    ratios = [ratio_column(F.col(METRICS[n].numerator), F.col(METRICS[n].denominator)).alias(n) for n in SESSION_RATIO_METRICS]
+    return sums.select("*", *ratios)
 
 
 def fill_missing_counts(df: DataFrame) -> DataFrame:

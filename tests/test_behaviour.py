@@ -58,6 +58,15 @@ def test_metrics_by_every_dimension(spark, shop):
             assert sum(n for (n,) in by(name, total).values()) == {M.EVENTS: 8, M.SESSIONS: 3}[fact]
 
 
+def test_events_are_not_repeated_for_each_dimension(spark, scratch_dir, monkeypatch):
+    repeated, by_dimension = [], M._by_dimension
+    monkeypatch.setattr(M, "_by_dimension", lambda rows, *more: repeated.append(rows.count()) or by_dimension(rows, *more))
+    rows = [(MONDAY + i * 1000, i % 2, "view", i % 3, None) for i in range(300)]
+    found = report_jobs.metrics_by_every_dimension(spark, folder_of(spark, scratch_dir, rows)).collect()
+    assert {r.total_events for r in found if r.dimension_name == "category_id"} == {300}
+    assert repeated and max(repeated) <= 3
+
+
 def test_queries_join_the_dimensions_that_they_need(spark, shop):
     m = models(spark, shop)
     tables = {"item_dimension": m.item_dimension, "category_dimension": m.category_dimension}
