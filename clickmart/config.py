@@ -54,5 +54,5 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialized(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the checkpoint root and read it back, so that nothing computes it twice."""
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

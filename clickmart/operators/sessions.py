@@ -159,33 +159,57 @@ def _first_time_of(event_type: str) -> Column:
     return F.min(F.when(F.col("event_type") == F.lit(event_type), F.col("event_timestamp")))
 
 
-def session_facts(sessionized: DataFrame) -> DataFrame:
-    """One row per session: bounds, counts, funnel flags, entry/exit types, time to each step.
+SESSION = ("visitor_id", "session_number")
 
-    A single aggregation with partial (map-side) combining: entry and exit
-    types use ``min_by``/``max_by`` on the sequence number rather than a
-    window and a self-join, and the distinct item count is planned by
-    Spark as a two-level aggregation keyed by (session, item), so one very
-    long session is spread over many tasks.  Rows are grouped by the visitor
-    and session number; the text key is hashed once per session afterwards.
-    """
-    agg = sessionized.groupBy("visitor_id", "session_number").agg(
+
+def _session_aggregates() -> list[Column]:
+    return [
         F.min("event_timestamp").alias("session_started_at"),
         F.max("event_timestamp").alias("session_ended_at"),
         F.count(F.lit(1)).alias("event_count"),
         _count_type(VIEW).alias("view_count"),
         _count_type(ADD_TO_CART).alias("add_to_cart_count"),
         _count_type(TRANSACTION).alias("transaction_count"),
-        F.count_distinct("item_id").alias("distinct_item_count"),
         F.min_by("event_type", "event_sequence_number").alias("first_event_type"),
         F.max_by("event_type", "event_sequence_number").alias("last_event_type"),
         _first_time_of(VIEW).alias("_first_view_at"),
         _first_time_of(ADD_TO_CART).alias("_first_cart_at"),
         _first_time_of(TRANSACTION).alias("_first_transaction_at"),
-    )
+    ]
+
+
+def session_sums(sessionized: DataFrame) -> DataFrame:
+    """One row per visitor and session number with all that :func:`described_sessions` needs.
+
+    A single aggregation with partial (map-side) combining: entry and exit
+    types use ``min_by``/``max_by`` on the sequence number rather than a
+    window and a self-join, and the distinct item count is planned by
+    Spark as a two-level aggregation keyed by (session, item), so one very
+    long session is spread over many tasks.
+    """
+    return sessionized.groupBy(*SESSION).agg(*_session_aggregates(), F.count_distinct("item_id").alias("distinct_item_count"))
+
+
+def session_sums_of_stored(sessionized: DataFrame) -> DataFrame:
+    """The same as :func:`session_sums`, for rows that are cheap to read twice.
+
+    Items are counted on their own, so that the other sums aren't shuffled once
+    per session and item.
+    """
+    items = sessionized.select(*SESSION, "item_id").distinct().groupBy(*SESSION).agg(F.count("item_id").alias("distinct_item_count"))
+    return sessionized.groupBy(*SESSION).agg(*_session_aggregates()).join(items, list(SESSION))
+
+
+def session_facts(sessionized: DataFrame) -> DataFrame:
+    """One row per session: bounds, counts, funnel flags, entry/exit types, time to each step."""
+    return described_sessions(session_sums(sessionized))
+
+
+def described_sessions(sums: DataFrame) -> DataFrame:
+    """The session facts that follow from :func:`session_sums`; the text key is hashed once per session."""
     start = F.col("session_started_at")
-    return agg.select(
-        surrogate_key_column([F.col("visitor_id"), F.col("session_number")]).alias("session_id"),
+    return sums.select(
+        surrogate_key_column(SESSION).alias("session_id"),
         "visitor_id",
         "session_started_at",
         "session_ended_at",

@@ -4,7 +4,8 @@ New events can renumber sessions that are already stored, so the visitors who
 have new events get all their events and sessions anew.  Items with new events
 or snapshots get new rows in the item tables.  Everything else stays: rows are
 dealt into buckets by visitor or item, and a refresh writes only the buckets
-that it touches.  Categories depend on one another, so new rows of the tree
+that it touches.  Hashed keys and other columns that follow from the rest are
+not stored but added when a table is read.  Categories depend on one another, so new rows of the tree
 rebuild their dimension as a whole.
 
 The store is a folder::
@@ -27,8 +28,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.config import configure, materialized
+from clickmart.functions.keys import surrogate_key_column
 from clickmart.operators import items
-from clickmart.operators.sessions import event_facts, session_facts, sessionize
+from clickmart.operators.sessions import SESSION, described_sessions, event_facts, session_sums, session_sums_of_stored, sessionize
 from clickmart.operators.staging import stage_events, stage_item_properties
 from clickmart.plans.incremental import merge_latest
 from clickmart.plans.models import Models
@@ -48,6 +50,13 @@ KEYS = {
     "category_dimension": ("category_id",),
     "date_dimension": ("date_id",),
 }
+#: How tables follow from their stored rows, where these are not the same.
+_DESCRIBED = {
+    "event_facts": lambda rows: event_facts(rows.withColumn("session_id", surrogate_key_column(SESSION))),
+    "session_facts": described_sessions,
+}
+#: The columns that tell stored rows of these tables apart, as the hashed keys do in the tables.
+_STORED_KEYS = KEYS | {"event_facts": (*SESSION, "event_sequence_number"), "session_facts": SESSION}
 #: The raw tree is stored beside the tables, since new categories can link old ones.
 _TREE = "category_tree"
 _DEALT_BY = {name: key[0] for name, key in KEYS.items()} | {"event_facts": "visitor_id", "session_facts": "visitor_id", _TREE: "categoryid"}
@@ -68,7 +77,7 @@ def _rows(spark: SparkSession, state: Row, name: str, buckets: Iterable[int] | N
 def stored_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """The six tables after the newest refresh."""
     state = _refreshes(spark, store).orderBy(F.desc("number")).first()
-    return {name: _rows(spark, state, name) for name in KEYS}
+    return {name: _DESCRIBED.get(name, lambda rows: rows)(_rows(spark, state, name)) for name in KEYS}
 
 
 def changes(before: DataFrame, after: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -87,7 +96,9 @@ def changes(before: DataFrame, after: DataFrame, keys: Iterable[str]) -> DataFra
 
 def _first_state(spark: SparkSession, models: Models, buckets: int) -> Row:
     """The state of a store without rows."""
-    columns = {name: column_types(getattr(models, name)) for name in KEYS if name != "category_dimension"}
+    columns = {name: column_types(getattr(models, name)) for name in KEYS if name not in ("category_dimension", *_DESCRIBED)}
+    columns["event_facts"] = column_types(models.numbered_events.drop("session_id"))
+    columns["session_facts"] = column_types(session_sums(models.numbered_events))
     columns["category_dimension"] = column_types(Models(spark, _no_rows(models.raw)).category_dimension)
     columns[_TREE] = column_types(models.raw.category_tree)
     return Row(number=0, buckets=buckets, columns=columns, tables={name: {} for name in columns})
@@ -110,21 +121,29 @@ def refresh_warehouse(spark: SparkSession, store: str, batch: str, raw: RawTable
     state = done.orderBy(F.desc("number")).first() or _first_state(spark, Models(spark, raw), buckets)
     changed = {}
     if done.where(F.col("batch") == batch).isEmpty():
-        before, state = state, _refreshed(spark, store, state, raw)
-        for name, key in KEYS.items():
+        before = state
+        state, rebuilt = _refreshed(spark, store, state, raw)
+        for name, key in _STORED_KEYS.items():
             touched = [b for b, folder in state.tables[name].items() if before.tables[name].get(b) != folder]
-            if touched:
-                changed[name] = changes(_rows(spark, before, name, touched), _rows(spark, state, name, touched), key).first()
+            if touched and not before.tables[name]:
+                changed[name] = (_rows(spark, state, name).count(), 0, 0)
+            elif touched:
+                old, new = rebuilt.get(name) or (_rows(spark, before, name, touched), _rows(spark, state, name, touched))
+                changed[name] = changes(old, new, key).first()
         row = (batch, state.number, state.buckets, state.columns, state.tables)
         spark.createDataFrame([row], _REFRESHED).coalesce(1).write.mode("append").parquet(f"{store}/refreshed")
     report = [(name, _rows(spark, state, name).count(), *changed.get(name, (0, 0, 0))) for name in KEYS]
     return spark.createDataFrame(report, "relation string, row_count long, added_rows long, changed_rows long, removed_rows long")
 
 
-def _refreshed(spark: SparkSession, store: str, state: Row, raw: RawTables) -> Row:
-    """Write the touched buckets of all tables and return the state that has them."""
+def _refreshed(spark: SparkSession, store: str, state: Row, raw: RawTables) -> tuple[Row, dict[str, tuple[DataFrame, DataFrame]]]:
+    """Write the touched buckets of all tables and return the state that has them.
+
+    With it come the old and new rows of the visitors with new events, by table;
+    those of all others are the same as before.
+    """
     version = uuid.uuid4().hex
-    tables = dict(state.tables)
+    tables, rebuilt = dict(state.tables), {}
 
     def bucket(of: Column | str) -> Column:
         return F.pmod(F.xxhash64(of), F.lit(state.buckets)).cast("int").alias("bucket")
@@ -132,11 +151,12 @@ def _refreshed(spark: SparkSession, store: str, state: Row, raw: RawTables) -> R
     def touched_by(keys: DataFrame) -> list[int]:
         return [row.bucket for row in keys.select(bucket(keys.columns[0])).distinct().collect()]
 
-    def write(name: str, rows: DataFrame, touched: Iterable[int]) -> DataFrame:
+    def write(name: str, rows: DataFrame, touched: Iterable[int], *together: Column | str) -> DataFrame:
+        """Rows equal in ``together`` are written by one task, where they take less space."""
         folder = f"{store}/{name}/{version}"
-        spread = F.pmod(F.xxhash64(*KEYS.get(name, rows.columns)), F.lit(TASKS_PER_BUCKET))
+        spread = F.pmod(F.xxhash64(*(together or KEYS.get(name, rows.columns))), F.lit(TASKS_PER_BUCKET))
         dealt = rows.withColumn("bucket", bucket(_DEALT_BY[name])).repartition("bucket", spread)
-        dealt.write.partitionBy("bucket").parquet(folder)
+        dealt.write.partitionBy("bucket").parquet(folder, compression="zstd")
         tables[name] = tables[name] | dict.fromkeys(touched, folder)
         return read_buckets(spark, {folder: list(touched)}, state.columns[name])
 
@@ -146,10 +166,14 @@ def _refreshed(spark: SparkSession, store: str, state: Row, raw: RawTables) -> R
     touched = touched_by(visitors)
     if touched:
         facts, sessions = (_rows(spark, state, name, touched) for name in ("event_facts", "session_facts"))
-        history = facts.join(visitors, "visitor_id", "left_semi").select(*new_events.columns)
-        numbered = materialized(sessionize(history.union(new_events)), "sessionized")
-        write("event_facts", event_facts(numbered).unionByName(facts.join(visitors, "visitor_id", "left_anti")), touched)
-        write("session_facts", session_facts(numbered).unionByName(sessions.join(visitors, "visitor_id", "left_anti")), touched)
+        old_facts, old_sessions = (rows.join(visitors, "visitor_id", "left_semi") for rows in (facts, sessions))
+        numbered = materialized(sessionize(old_facts.select(*new_events.columns).union(new_events)).drop("session_id"), "sessionized")
+        sums = materialized(session_sums_of_stored(numbered), "sessions")
+        near = ("visitor_id", F.floor(F.col("session_number") / 100))
+        stretch = F.floor(F.col("event_sequence_number") / 1000)
+        write("event_facts", numbered.unionByName(facts.join(visitors, "visitor_id", "left_anti")), touched, *near, stretch)
+        write("session_facts", sums.unionByName(sessions.join(visitors, "visitor_id", "left_anti")), touched, *near)
+        rebuilt = {"event_facts": (old_facts, numbered), "session_facts": (old_sessions, sums)}
 
     # Items with new events or snapshots.
     new_items = materialized(items.item_universe(new_events, stage_item_properties(raw.item_properties)), "items")
@@ -165,4 +189,4 @@ def _refreshed(spark: SparkSession, store: str, state: Row, raw: RawTables) -> R
         write("category_dimension", Models(spark, RawTables(raw.events, tree, raw.item_properties)).category_dimension, everything)
     if not state.tables["date_dimension"]:
         write("date_dimension", Models(spark, raw).date_dimension, everything)
-    return Row(number=state.number + 1, buckets=state.buckets, columns=state.columns, tables=tables)
+    return Row(number=state.number + 1, buckets=state.buckets, columns=state.columns, tables=tables), rebuilt

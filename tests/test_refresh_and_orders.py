@@ -58,6 +58,14 @@ def test_any_cut_into_refreshes_gives_the_full_build(spark, scratch_dir):
     assert {r.relation: r.row_count for r in again} == counts and not any(r.added_rows or r.changed_rows or r.removed_rows for r in again)
 
 
+def test_hashed_keys_are_not_stored(spark, scratch_dir):
+    raw = RawTables(*(spark.createDataFrame(rows, schema) for rows, schema in [(random_events(random.Random(1), 9), EVENTS_SCHEMA), ([], CATEGORY_TREE_SCHEMA), ([], ITEM_PROPERTIES_SCHEMA)]))
+    refresh_warehouse(spark, scratch_dir, "a", raw, buckets=2)
+    for name, key in (("event_facts", "event_id"), ("session_facts", "session_id")):
+        assert key not in spark.read.parquet(f"{scratch_dir}/{name}/*").columns
+        assert key in stored_tables(spark, scratch_dir)[name].columns
+
+
 def test_changes_take_null_as_a_key_and_as_a_value(spark):
     table = lambda *rows: spark.createDataFrame(rows, "k long, a string, b int")
     before = table((None, "x", 1), (1, None, None), (2, None, 5), (3, "gone", 1))
