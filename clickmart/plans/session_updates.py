@@ -3,7 +3,8 @@
 A late event can lengthen, join or renumber sessions that are already stored,
 so every visitor with new events gets all their sessions anew; everyone else's
 rows stay as they are.  Visitors are dealt into buckets, and a batch rewrites
-only the buckets that it touches.
+only the buckets that it touches.  Columns that follow from others, such as the
+hashed keys, are not stored but added when the sessions are read.
 
 The store is a folder::
 
@@ -26,8 +27,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.config import configure
-from clickmart.operators.sessions import session_facts, sessionize
+from clickmart.config import configure, materialized
+from clickmart.operators.sessions import SESSION, described_sessions, session_sums_of_stored, sessionize
 from clickmart.operators.staging import stage_events
 from clickmart.schemas import EVENTS_SCHEMA
 
@@ -61,12 +62,13 @@ def by_folder(buckets: dict[int, str]) -> dict[str, list[int]]:
 
 def stored_sessions(spark: SparkSession, store: str) -> DataFrame:
     """The session facts after the newest merged batch."""
-    columns = column_types(_built(spark.createDataFrame([], EVENTS_SCHEMA)))
-    return read_buckets(spark, by_folder(_merged_batches(spark, store)[-1].sessions), columns)
+    columns = column_types(session_sums_of_stored(_numbered(spark.createDataFrame([], EVENTS_SCHEMA))))
+    return described_sessions(read_buckets(spark, by_folder(_merged_batches(spark, store)[-1].sessions), columns))
 
 
-def _built(events: DataFrame) -> DataFrame:
-    return session_facts(sessionize(stage_events(events)))
+def _numbered(events: DataFrame) -> DataFrame:
+    """What sessions are built from."""
+    return sessionize(stage_events(events)).select(*SESSION, "item_id", "event_timestamp", "event_type", "event_sequence_number")
 
 
 def merge_events(spark: SparkSession, store: str, batch: str, events: DataFrame, buckets: int = BUCKETS) -> None:
@@ -86,18 +88,20 @@ def merge_events(spark: SparkSession, store: str, batch: str, events: DataFrame,
     # A busy visitor's events are written by several tasks.
     arrived, raw = f"{store}/events/batch={version}", EVENTS_SCHEMA.fieldNames()
     dealt = events.select(*raw, bucket("visitorid")).repartition("bucket", F.pmod(F.xxhash64("timestamp"), F.lit(4)))
-    dealt.write.partitionBy("bucket").parquet(arrived)
+    dealt.write.partitionBy("bucket").parquet(arrived, compression="zstd")
     stored_events = spark.read.schema(f"{column_types(dealt)}, batch string, bucket int").option("basePath", f"{store}/events")
     new = stored_events.parquet(arrived)
     touched = [row.bucket for row in new.select("bucket").distinct().collect()]
 
     visitors = new.select("visitorid").distinct()
     history = stored_events.parquet(*(row.events for row in merged), arrived).where(F.col("bucket").isin(touched))
-    rebuilt = _built(history.join(visitors, "visitorid", "left_semi").select(*raw))
+    if merged:
+        history = history.join(visitors, "visitorid", "left_semi")
+    rebuilt = session_sums_of_stored(materialized(_numbered(history.select(*raw)), "sessionized"))
     earlier = by_folder({b: folder for b, folder in last.sessions.items() if b in touched})
     others = read_buckets(spark, earlier, column_types(rebuilt)).join(visitors.toDF("visitor_id"), "visitor_id", "left_anti")
     written = f"{store}/sessions/{version}"
-    rebuilt.unionByName(others).withColumn("bucket", bucket("visitor_id")).repartition("bucket").write.partitionBy("bucket").parquet(written)
+    rebuilt.unionByName(others).withColumn("bucket", bucket("visitor_id")).repartition("bucket").write.partitionBy("bucket").parquet(written, compression="zstd")
 
     row = (batch, last.number + 1, last.buckets, arrived, last.sessions | dict.fromkeys(touched, written))
     spark.createDataFrame([row], _MERGED).coalesce(1).write.mode("append").parquet(f"{store}/merged")

@@ -245,6 +245,12 @@ def test_session_updates_equal_a_full_build(spark, odd_dir, scratch_dir, cuts):
     assert found.exceptAll(expected).isEmpty()
 
 
+def test_stored_sessions_have_no_hashed_keys(spark, scratch_dir):
+    merge_events(spark, scratch_dir, "a", spark.createDataFrame([(MONDAY, 1, "view", 2, None)], EVENTS), buckets=2)
+    assert "session_id" not in spark.read.parquet(f"{scratch_dir}/sessions/*").columns
+    assert "session_id" in stored_sessions(spark, scratch_dir).columns
+
+
 def test_batch_that_stopped_can_run_again(spark, scratch_dir, monkeypatch):
     import clickmart.plans.session_updates as updates
 
