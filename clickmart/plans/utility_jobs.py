@@ -8,6 +8,8 @@ results over the raw tables (DuckDB dialect).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ SESSION_MEASURES = (
     "transaction_count",
     "distinct_item_count",
 )
+#: Rows among which one task looks for repeats.
+DISTINCT_ROWS_PER_TASK = 1_000_000
 
 # -- reference SQL --------------------------------------------------------------------
 
@@ -217,18 +221,31 @@ def unpivot_session_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.unpivot(facts, "string", exclude=["session_id"])
 
 
-def property_name_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, items, distinct values, nulls, empties and time span per property name."""
+def property_name_profile(spark: SparkSession, folder: str, per_task: int = DISTINCT_ROWS_PER_TASK) -> DataFrame:
+    """Rows, items, distinct values, nulls, empties and time span per property name.
+
+    Nearly every row has another item or value, and a task that looks for
+    repeats holds all of them.  So the rows are dealt out first, to more tasks
+    the more there are.
+    """
     raw = models(spark, folder).raw.item_properties
-    return raw.groupBy("property").agg(
+    n_tasks = raw.count() // per_task + 1
+
+    def distinct(column: str, name: str) -> DataFrame:
+        rows = raw.select("property", column).repartition(n_tasks, "property", column).distinct()
+        return rows.groupBy("property").agg(F.count(column).alias(name))
+
+    sums = raw.groupBy("property").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("itemid").alias("item_count"),
-        F.count_distinct("value").alias("distinct_value_count"),
         F.count_if(F.col("value").isNull()).alias("null_value_count"),
         F.count_if(F.col("value") == "").alias("empty_value_count"),
         F.timestamp_millis(F.min("timestamp")).alias("first_seen"),
         F.timestamp_millis(F.max("timestamp")).alias("last_seen"),
     )
+    parts = [sums, distinct("itemid", "item_count"), distinct("value", "distinct_value_count")]
+    columns = ("row_count", "item_count", "distinct_value_count", "null_value_count", "empty_value_count", "first_seen", "last_seen")
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)  # one row of each part per property, also for null
+    return stacked.groupBy("property").agg(*[F.max(name).alias(name) for name in columns])
 
 
 def item_activity_union(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from clickmart.operators.categories import category_hierarchy
 from clickmart.operators.calendar import date_spine
 from clickmart.operators.reshape import top_values
-from clickmart.plans import check_jobs, model_jobs, report_jobs, warehouse_jobs
+from clickmart.plans import check_jobs, model_jobs, report_jobs, utility_jobs, warehouse_jobs
 from clickmart.sources.csv import read_item_properties_csv, write_csv
 from clickmart.sources.publish import publish_table
 
@@ -127,6 +127,11 @@ def test_session_report(spark, shop):
     assert day["cart_abandonment_rate"] == pytest.approx(1 / 2)
 
 
+def test_property_profile_by_any_number_of_tasks(spark, shop):
+    whole, dealt = (utility_jobs.property_name_profile(spark, shop, per_task).collect() for per_task in (1000, 1))
+    assert sorted(whole) == sorted(dealt) and whole
+
+
 def test_approximate_visitors_are_close(spark, sf01):
     exact = {}
     for r in model_jobs.stage_events(spark, sf01).selectExpr("date(event_timestamp) d", "visitor_id").distinct().collect():
