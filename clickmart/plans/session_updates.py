@@ -71,6 +71,11 @@ def _numbered(events: DataFrame) -> DataFrame:
     return sessionize(stage_events(events)).select(*SESSION, "item_id", "event_timestamp", "event_type", "event_sequence_number")
 
 
+def session_facts(events: DataFrame) -> DataFrame:
+    """The session facts of raw events as they are stored, without the columns that follow from others."""
+    return session_sums_of_stored(materialized(_numbered(events), "sessionized"))
+
+
 def merge_events(spark: SparkSession, store: str, batch: str, events: DataFrame, buckets: int = BUCKETS) -> None:
     """Bring the store up to date with the raw ``events`` of one batch, known by its name.
 
@@ -97,7 +102,7 @@ def merge_events(spark: SparkSession, store: str, batch: str, events: DataFrame,
     history = stored_events.parquet(*(row.events for row in merged), arrived).where(F.col("bucket").isin(touched))
     if merged:
         history = history.join(visitors, "visitorid", "left_semi")
-    rebuilt = session_sums_of_stored(materialized(_numbered(history.select(*raw)), "sessionized"))
+    rebuilt = session_facts(history.select(*raw))
     earlier = by_folder({b: folder for b, folder in last.sessions.items() if b in touched})
     others = read_buckets(spark, earlier, column_types(rebuilt)).join(visitors.toDF("visitor_id"), "visitor_id", "left_anti")
     written = f"{store}/sessions/{version}"
